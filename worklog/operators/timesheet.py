@@ -103,6 +103,17 @@ def project_order(entries: DataFrame) -> DataFrame:
     return agg.withColumn("position", F.row_number().over(w))
 
 
+def _by_first_date_then_name(a, b):
+    """Comparator for project entries (their docs hold maps, which do not sort)."""
+    return (
+        F.when(a["first_date"] < b["first_date"], -1)
+        .when(a["first_date"] > b["first_date"], 1)
+        .when(a["project"] < b["project"], -1)
+        .when(a["project"] > b["project"], 1)
+        .otherwise(0)
+    )
+
+
 def timesheet_documents(pdh: DataFrame, daily: DataFrame) -> DataFrame:
     """One timesheet struct ``doc`` per (author, week_start), plus its JSON text.
 
@@ -133,7 +144,9 @@ def timesheet_documents(pdh: DataFrame, daily: DataFrame) -> DataFrame:
         ).alias("Days"),
     )
     projects = per_project.groupBy("author", "week_start").agg(
-        F.array_sort(F.collect_list(F.struct("first_date", "project", project_doc.alias("doc")))).alias("_p")
+        F.array_sort(
+            F.collect_list(F.struct("first_date", "project", project_doc.alias("doc"))), _by_first_date_then_name
+        ).alias("_p")
     )
     stats = daily.groupBy("author", "week_start").agg(
         F.array_sort(F.collect_list(F.struct("journal_date", "day", "hours"))).alias("_d"),

@@ -83,11 +83,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class Tracker:
-    """The six tracker tables of one export, read lazily with declared schemas."""
+    """The six tracker tables of one export, read lazily with declared schemas.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``notes`` replaces the stored note table, e.g. by a note store fed by a stream.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, notes: DataFrame | None = None):
         self.spark = spark
         self.root = root
+        self._notes = notes
 
     def _t(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
@@ -110,7 +114,7 @@ class Tracker:
 
     @property
     def notes(self) -> DataFrame:
-        return self._t("bugnotes")
+        return self._notes if self._notes is not None else self._t("bugnotes")
 
     @property
     def texts(self) -> DataFrame:
