@@ -92,18 +92,30 @@ def literal_backslashes(mask: Column) -> Column:
     return F.replace(mask, F.lit("\\"), F.lit("\\\\"))
 
 
+def longest_literal(mask: Column) -> Column:
+    """The longest wildcard-free part of a mask, lower-cased."""
+    parts = F.split(F.lower(mask), "[%_]", -1)
+    return F.element_at(F.array_sort(parts, lambda a, b: F.length(b) - F.length(a)), 1)
+
+
 def match_rules(tags: DataFrame, rules: DataFrame, how: str = "inner") -> DataFrame:
     """Tags joined to the active rules whose mask fits their whole search key.
 
     A broadcast nested-loop join: every tag is tested against every active
     rule.  The rule table is a small, fixed seed; ``small_side`` checks that
-    before it is broadcast.
+    before it is broadcast.  A mask's pattern is a column, so LIKE compiles it
+    per pair; a cheap substring test of the mask's longest literal part runs
+    first and lets only candidate pairs reach the pattern match.
     """
     r = rules.select(
-        "rule_id", F.col("project").alias("rule_project"), literal_backslashes(F.col("summary_mask")).alias("_pattern")
+        "rule_id",
+        F.col("project").alias("rule_project"),
+        literal_backslashes(F.col("summary_mask")).alias("_pattern"),
+        longest_literal(F.col("summary_mask")).alias("_literal"),
     )
-    cond = F.ilike(F.col("search_key"), F.col("_pattern"))
-    return tags.join(small_side(r, 10_000), cond, how).drop("_pattern")
+    keyed = tags.withColumn("_key_lower", F.lower(F.col("search_key")))
+    cond = (F.instr(F.col("_key_lower"), F.col("_literal")) > 0) & F.ilike(F.col("search_key"), F.col("_pattern"))
+    return keyed.join(small_side(r, 10_000), cond, how).drop("_pattern", "_literal", "_key_lower")
 
 
 def project_labels(tag_matches: DataFrame) -> DataFrame:

@@ -114,6 +114,11 @@ def journal_tokens(journals: DataFrame) -> DataFrame:
 
 
 def time_entries(journals: DataFrame) -> DataFrame:
-    """One row per time entry: seq, heading, hours_text, hours, project."""
-    rows = journals.select("author", "journal_date", F.inline(entry_array(token_array("body"))))
+    """One row per time entry: seq, heading, hours_text, hours, project.
+
+    The token array is projected first, so the entry lambdas look up its
+    elements instead of re-deriving it for every element.
+    """
+    tokens = journals.select("author", "journal_date", token_array("body").alias("_tokens"))
+    rows = tokens.select("author", "journal_date", F.inline(entry_array(F.col("_tokens"))))
     return rows.withColumn("hours", parse_hours("hours_text"))
