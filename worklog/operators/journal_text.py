@@ -103,6 +103,39 @@ def parse_hours(hours_text: str | Column = "hours_text") -> Column:
     return F.coalesce(number.try_cast(HOURS_TYPE), F.lit(0).cast(HOURS_TYPE))
 
 
+def project_day_array(entries: Column) -> Column:
+    """Per journal: array<struct<project, hours, headings, entries>> in first-seen order.
+
+    A journal holds all entries of its (author, day), so per-project day totals
+    are complete inside the row: hours summed exactly, headings joined with
+    ', ' in line order.
+    """
+    zero = F.lit(0).cast("decimal(38,4)")
+
+    def per_project(p: Column) -> Column:
+        mine = F.filter(entries, lambda e: e["project"] == p)
+        hours = F.aggregate(mine, zero, lambda acc, e: (acc + parse_hours(e["hours_text"])).cast("decimal(38,4)"))
+        return F.struct(
+            p.alias("project"),
+            hours.cast(HOURS_TYPE).alias("hours"),
+            F.array_join(F.transform(mine, lambda e: e["heading"]), ", ").alias("headings"),
+            F.size(mine).alias("entries"),
+        )
+
+    return F.transform(F.array_distinct(F.transform(entries, lambda e: e["project"])), per_project)
+
+
+def project_days(journals: DataFrame) -> DataFrame:
+    """One row per (author, journal_date, project) with hours, headings and entry count.
+
+    Computed inside each journal row, so no entry-level shuffle is needed.
+    Repeated journal rows still give repeated output rows.
+    """
+    tokens = journals.select("author", "journal_date", token_array("body").alias("_tokens"))
+    entries = tokens.select("author", "journal_date", entry_array(F.col("_tokens")).alias("_entries"))
+    return entries.select("author", "journal_date", F.inline(project_day_array(F.col("_entries"))))
+
+
 def journal_lines(journals: DataFrame) -> DataFrame:
     """One row per (author, journal_date, line_no) with the line text."""
     return journals.select("author", "journal_date", F.inline(numbered_lines("body")))

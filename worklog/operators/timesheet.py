@@ -8,7 +8,7 @@ structs, whose size is bounded by one author's week of entries.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from worklog.functions.dates import day_name, week_start
@@ -103,63 +103,62 @@ def project_order(entries: DataFrame) -> DataFrame:
     return agg.withColumn("position", F.row_number().over(w))
 
 
-def _by_first_date_then_name(a, b):
-    """Comparator for project entries (their docs hold maps, which do not sort)."""
-    return (
-        F.when(a["first_date"] < b["first_date"], -1)
-        .when(a["first_date"] > b["first_date"], 1)
-        .when(a["project"] < b["project"], -1)
-        .when(a["project"] > b["project"], 1)
-        .otherwise(0)
+def with_week(project_days: DataFrame) -> DataFrame:
+    """Project-day rows with week_start and day name."""
+    return project_days.select(
+        "author",
+        week_start("journal_date").alias("week_start"),
+        "journal_date",
+        day_name("journal_date").alias("day"),
+        "project",
+        "hours",
+        "headings",
     )
 
 
-def timesheet_documents(pdh: DataFrame, daily: DataFrame) -> DataFrame:
+def timesheet_documents(pdh: DataFrame) -> DataFrame:
     """One timesheet struct ``doc`` per (author, week_start), plus its JSON text.
 
     doc = {TSProjects: [{TSProject, Days: {Ddd: {TSTotalTime, H1s}}}],
            Stats: {Days: {Ddd: {TSTotalTime}}, TSTotalTime}}
-    Projects are ordered by first date, then name; days by date.  Hours are
-    JSON numbers (doubles of the exact decimal sums).
+
+    One aggregation per (author, week_start) collects the week's project-day
+    rows (at most seven days of projects), sorted by date then project; the
+    document is then built from that list with array functions.  The first
+    occurrence of each project in that order gives the project order (first
+    date, then name); days follow date order.  Totals are exact decimal sums,
+    written as JSON numbers.
     """
-    per_project = pdh.groupBy("author", "week_start", "project").agg(
-        F.min("journal_date").alias("first_date"),
-        F.array_sort(
-            F.collect_list(
-                F.struct(
-                    "journal_date",
-                    "day",
-                    F.col("hours").cast("double").alias("TSTotalTime"),
-                    F.col("headings").alias("H1s"),
-                )
-            )
-        ).alias("_days"),
+    zero = F.lit(0).cast("decimal(38,4)")
+    rows = pdh.groupBy("author", "week_start").agg(
+        F.array_sort(F.collect_list(F.struct("journal_date", "project", "day", "hours", "headings"))).alias("_r")
     )
-    project_doc = F.struct(
-        F.col("project").alias("TSProject"),
-        F.map_from_entries(
+    r = F.col("_r")
+
+    def project_doc(p: Column) -> Column:
+        mine = F.filter(r, lambda x: x["project"] == p)
+        days = F.map_from_entries(
             F.transform(
-                "_days", lambda d: F.struct(d["day"], F.struct(d["TSTotalTime"].alias("TSTotalTime"), d["H1s"].alias("H1s")))
+                mine,
+                lambda x: F.struct(
+                    x["day"], F.struct(x["hours"].cast("double").alias("TSTotalTime"), x["headings"].alias("H1s"))
+                ),
             )
-        ).alias("Days"),
-    )
-    projects = per_project.groupBy("author", "week_start").agg(
-        F.array_sort(
-            F.collect_list(F.struct("first_date", "project", project_doc.alias("doc"))), _by_first_date_then_name
-        ).alias("_p")
-    )
-    stats = daily.groupBy("author", "week_start").agg(
-        F.array_sort(F.collect_list(F.struct("journal_date", "day", "hours"))).alias("_d"),
-        F.sum("hours").cast("decimal(18,4)").alias("_total"),
-    )
-    joined = projects.join(stats, ["author", "week_start"], "inner")
+        )
+        return F.struct(p.alias("TSProject"), days.alias("Days"))
+
+    def day_total(d: Column) -> Column:
+        same_day = F.filter(r, lambda x: x["journal_date"] == d["journal_date"])
+        total = F.aggregate(same_day, zero, lambda acc, x: (acc + x["hours"]).cast("decimal(38,4)"))
+        return F.struct(d["day"], F.struct(total.cast("double").alias("TSTotalTime")))
+
+    dates = F.array_distinct(F.transform(r, lambda x: F.struct(x["journal_date"].alias("journal_date"), x["day"].alias("day"))))
+    week_total = F.aggregate(r, zero, lambda acc, x: (acc + x["hours"]).cast("decimal(38,4)"))
     doc = F.struct(
-        F.transform("_p", lambda p: p["doc"]).alias("TSProjects"),
+        F.transform(F.array_distinct(F.transform(r, lambda x: x["project"])), project_doc).alias("TSProjects"),
         F.struct(
-            F.map_from_entries(
-                F.transform("_d", lambda d: F.struct(d["day"], F.struct(d["hours"].cast("double").alias("TSTotalTime"))))
-            ).alias("Days"),
-            F.col("_total").cast("double").alias("TSTotalTime"),
+            F.map_from_entries(F.transform(dates, day_total)).alias("Days"),
+            week_total.cast("double").alias("TSTotalTime"),
         ).alias("Stats"),
     )
-    return joined.select("author", "week_start", doc.alias("doc")).withColumn("timesheet", F.to_json("doc"))
+    return rows.select("author", "week_start", doc.alias("doc")).withColumn("timesheet", F.to_json("doc"))

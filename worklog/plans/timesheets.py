@@ -53,12 +53,15 @@ def week_dates(date: dt.date) -> list[dt.date]:
     return [sunday + dt.timedelta(days=i) for i in range(7)]
 
 
+def project_days_of(journals: DataFrame) -> DataFrame:
+    """Project-day rows computed inside each journal; repeated files count once."""
+    rows = jt.project_days(journals).dropDuplicates(["author", "journal_date", "project"])
+    return ts.with_week(rows)
+
+
 def weekly_timesheet(journals: DataFrame) -> DataFrame:
     """author, week_start, doc (struct) and timesheet (JSON text) per week with entries."""
-    entries = entries_of(journals)
-    pdh = ts.project_day_hours(entries)
-    daily = ts.daily_hours(entries)
-    return ts.timesheet_documents(pdh, daily)
+    return ts.timesheet_documents(project_days_of(journals))
 
 
 def weekly_timesheet_for_date(spark: SparkSession, root: str, date: dt.date | str) -> DataFrame:
@@ -78,7 +81,11 @@ def journal_scan_job(spark: SparkSession, root: str) -> DataFrame:
     files = journal_files(spark, root)
     folder = run_folder(spark, "journal_scan")
     write_quarantine(js.journal_quarantine(files), f"{folder}/quarantine")
-    js.journal_scan(files).write.mode("overwrite").partitionBy("journal_date").parquet(f"{folder}/journals")
+    journals = js.journal_scan(files)
+    # One file per date folder instead of one per task and date.
+    journals.repartition("journal_date").write.mode("overwrite").partitionBy("journal_date").parquet(
+        f"{folder}/journals"
+    )
     stored = spark.read.parquet(f"{folder}/journals")
     return stored.select("author", F.col("journal_date").cast("date").alias("journal_date"), "file_name", "body")
 
@@ -115,7 +122,7 @@ def time_entries_job(spark: SparkSession, root: str) -> DataFrame:
 def project_day_hours_job(spark: SparkSession, root: str) -> DataFrame:
     """Hours and headings per author, day and project."""
     use_utc(spark)
-    return ts.project_day_hours(entries_of(journal_rows(spark, root)))
+    return project_days_of(journal_rows(spark, root))
 
 
 def daily_hours_job(spark: SparkSession, root: str) -> DataFrame:

@@ -81,15 +81,11 @@ def refresh_timesheets(
     pdh_store = f"{folder}/project_day_hours"
 
     def on_new(journals: DataFrame, batch_id: int) -> None:
-        entries = jt.time_entries(journals)
-        bt.write_batch(ts.project_day_hours(entries), pdh_store, batch_id)
+        bt.write_batch(ts.with_week(jt.project_days(journals)), pdh_store, batch_id)
         added = bt.read_store(spark, pdh_store).where(F.col(bt.BATCH_COLUMN) == F.lit(batch_id))
         changed = added.select("week_start").distinct()
         week_rows = bt.read_store(spark, pdh_store).drop(bt.BATCH_COLUMN).join(changed, "week_start", "left_semi")
-        daily = week_rows.groupBy("author", "week_start", "journal_date", "day").agg(
-            F.sum("hours").cast("decimal(18,4)").alias("hours")
-        )
-        docs = ts.timesheet_documents(week_rows, daily)
+        docs = ts.timesheet_documents(week_rows)
         write_timesheets(docs, f"{folder}/timesheets", only_present_weeks=True)
 
     return ingest_journals(
