@@ -85,15 +85,27 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 class Tracker:
     """The six tracker tables of one export, read lazily with declared schemas.
 
-    ``notes`` replaces the stored note table, e.g. by a note store fed by a stream.
+    ``notes`` replaces the stored note table, e.g. by a note store fed by a
+    stream; ``frames`` supplies any table as a DataFrame (e.g. read over JDBC)
+    instead of a Parquet file under ``root``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, notes: DataFrame | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str | None,
+        notes: DataFrame | None = None,
+        frames: dict[str, DataFrame] | None = None,
+    ):
         self.spark = spark
         self.root = root
-        self._notes = notes
+        self._frames = dict(frames or {})
+        if notes is not None:
+            self._frames["bugnotes"] = notes
 
     def _t(self, name: str) -> DataFrame:
+        if name in self._frames:
+            return self._frames[name]
         return read_table(self.spark, self.root, name)
 
     @property
@@ -114,7 +126,7 @@ class Tracker:
 
     @property
     def notes(self) -> DataFrame:
-        return self._notes if self._notes is not None else self._t("bugnotes")
+        return self._t("bugnotes")
 
     @property
     def texts(self) -> DataFrame:
