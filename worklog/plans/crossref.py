@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worklog.functions.text import epoch_to_timestamp, is_open_status
+from worklog.operators import timesheet as ts
 from worklog.operators import tracker as tr
 from worklog.plans import classification as cls
 from worklog.plans import timesheets as tsj
@@ -95,3 +96,40 @@ def logged_vs_rule_project_job(spark: SparkSession, root: str) -> DataFrame:
     """Whether each time entry's project is among the rule labels of its ticket's titles."""
     use_utc(spark)
     return logged_vs_rule_project(spark, root)
+
+
+def author_day_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per journal author and day: journal hours and entries next to tracker notes written.
+
+    Journal authors are tracker logins.  A row exists for each day on which the
+    author logged time entries or wrote notes (distinct notes, UTC day); only
+    authors with at least one usable journal are reported.  Notes are
+    pre-aggregated per (writer, day) before meeting the users table.
+    """
+    t = Tracker(spark, root)
+    daily = ts.daily_hours(tsj.entries_of(tsj.journal_rows(spark, root))).select(
+        "author", F.col("journal_date").alias("day"), "hours", "entries"
+    )
+    notes = tr.distinct_notes(t.notes.select("id", "bug_id", "reporter_id", "date_submitted"))
+    per_day = notes.groupBy("reporter_id", F.to_date(epoch_to_timestamp("date_submitted")).alias("day")).agg(
+        F.count(F.lit(1)).alias("notes"), F.countDistinct("bug_id").alias("issues")
+    )
+    users = t.users.select(F.col("id").alias("reporter_id"), F.col("username").alias("author"))
+    authors = tsj.journal_rows(spark, root).select("author").distinct()
+    written = per_day.join(users, "reporter_id").join(authors, "author", "left_semi").drop("reporter_id")
+    out = daily.join(written, ["author", "day"], "full")
+    zero = F.lit(0).cast("bigint")
+    return out.select(
+        "author",
+        "day",
+        F.coalesce("hours", F.lit(0).cast("decimal(18,4)")).alias("hours"),
+        F.coalesce("entries", zero).alias("entries"),
+        F.coalesce("notes", zero).alias("notes"),
+        F.coalesce("issues", zero).alias("issues"),
+    )
+
+
+def author_day_activity_job(spark: SparkSession, root: str) -> DataFrame:
+    """Journal hours and tracker notes per journal author and day."""
+    use_utc(spark)
+    return author_day_activity(spark, root)
