@@ -163,12 +163,19 @@ def last_note_by_writer(notes: DataFrame) -> DataFrame:
     )
 
 
-def attach_replies(reminders: DataFrame, notes: DataFrame, reminded_col: str = "date_submitted") -> DataFrame:
+def attach_replies(
+    reminders: DataFrame, notes: DataFrame, reminded_col: str = "date_submitted", prefilter: bool = False
+) -> DataFrame:
     """Add the recipient's latest note on the issue and, if strictly later, the reply.
 
-    The reference's correlated lookup is pre-aggregated once per (issue, writer):
-    the latest later note exists exactly when the latest note is later.
+    A correlated "latest later note" lookup is pre-aggregated once per
+    (issue, writer): the latest later note exists exactly when the latest note
+    is later.  With ``prefilter`` only notes of the reminders' (issue, user)
+    pairs are aggregated, for when the reminders are a short list.
     """
+    if prefilter:
+        pairs = reminders.select("bug_id", F.col("user_id").alias("reporter_id")).distinct()
+        notes = notes.join(pairs, ["bug_id", "reporter_id"], "left_semi")
     last = last_note_by_writer(notes)
     out = reminders.join(last, ["bug_id", "user_id"], "left")
     return out.withColumn(
@@ -193,9 +200,20 @@ def top_k_per_group(df: DataFrame, group: str, order: list, k: int) -> DataFrame
     )
 
 
-def with_note_text(df: DataFrame, texts: DataFrame, text_id_col: str = "bugnote_text_id") -> DataFrame:
-    """Left lookup of the note text by text id."""
+def with_note_text(
+    df: DataFrame, texts: DataFrame, text_id_col: str = "bugnote_text_id", prefilter: bool = True
+) -> DataFrame:
+    """Left lookup of the note text by text id.
+
+    With ``prefilter`` the text table is first semi-joined with the ids ``df``
+    needs, so the large table is scanned once and filtered map-side (the id
+    list is the small side), and only the needed texts meet ``df``.  Use it
+    when ``df`` needs far fewer texts than the table holds.
+    """
     t = texts.select(F.col("id").alias("_tid"), F.col("note"))
+    if prefilter:
+        needed = df.select(F.col(text_id_col).alias("_need")).where(F.col("_need").isNotNull()).distinct()
+        t = t.join(needed, t["_tid"] == needed["_need"], "left_semi")
     return df.join(t, df[text_id_col] == t["_tid"], "left").drop("_tid")
 
 

@@ -55,7 +55,7 @@ def issue_note_history(t: Tracker) -> DataFrame:
     notes = tr.distinct_notes(t.notes)
     numbered = group_row_number(notes, ["bug_id"], [F.desc("date_submitted"), F.desc("id")], name="seq")
     rows = tr.with_author(numbered, t.users)
-    rows = tr.with_note_text(rows, t.texts)
+    rows = tr.with_note_text(rows, t.texts, prefilter=False)
     return rows.select(
         "bug_id",
         "seq",
