@@ -40,7 +40,7 @@ def refresh_worklists(
     store = f"{folder}/notes"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        bt.write_batch(bt.only_new(batch, spark, store, batch_id, ["id"]), store, batch_id)
+        bt.write_batch(bt.only_new(batch, spark, store, batch_id, ["id"], range_col="id"), store, batch_id)
         notes = bt.read_store(spark, store).drop(bt.BATCH_COLUMN)
         tracker = Tracker(spark, root, notes=notes)
         for name, df in (("assigned", wl.assigned_worklist(tracker)), ("reminders", wl.reminder_worklist(tracker))):
