@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 
 from worklog.operators import journal_text as jt
 from worklog.operators import timesheet as ts
-from worklog.operators import weeklog as wk
 from worklog.plans import timesheets as tsj
 
 from compare import assert_same

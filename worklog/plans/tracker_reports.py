@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from worklog.functions.text import (
     display_name,
     epoch_to_timestamp,
-    is_open_status,
     note_preview,
     report_time,
     status_letter,
