@@ -57,10 +57,17 @@ def pad_ticket_id(digits: Column) -> Column:
     )
 
 
-def parse_ticket_titles(titles: DataFrame) -> DataFrame:
-    """title_id, ticket_id (padded text) and subject of every title."""
+def parse_ticket_titles(titles: DataFrame, normalize: bool = False) -> DataFrame:
+    """title_id, ticket_id (padded text) and subject of every title.
+
+    The en dash counts as '-' for the id only; with ``normalize`` it is
+    converted before the subject is read too, so '77 – x' has subject 'x'.
+    """
     title = F.coalesce(F.col("title"), F.lit(""))
-    digits = F.regexp_extract(F.replace(title, F.lit(EN_DASH), F.lit("-")), TICKET_DIGITS_PATTERN, 1)
+    dashed = F.replace(title, F.lit(EN_DASH), F.lit("-"))
+    digits = F.regexp_extract(dashed, TICKET_DIGITS_PATTERN, 1)
+    if normalize:
+        title = dashed
     return titles.select(
         "title_id",
         pad_ticket_id(digits).alias("ticket_id"),
@@ -68,8 +75,12 @@ def parse_ticket_titles(titles: DataFrame) -> DataFrame:
     )
 
 
-def subject_tags(parsed: DataFrame) -> DataFrame:
-    """One row per (title_id, tag_pos) with the tag and its search key."""
+def subject_tags(parsed: DataFrame, normalize: bool = False) -> DataFrame:
+    """One row per (title_id, tag_pos) with the tag and its search key.
+
+    With ``normalize`` tags and the rest are trimmed of spaces and the key is
+    ' - ' + tag + ' - ' + rest, so 'A,B - x' gives ' - A - x' and ' - B - x'.
+    """
     subject = F.col("subject")
     dash = F.instr(subject, "-")
     head = F.substring_index(subject, "-", 1)
@@ -79,11 +90,18 @@ def subject_tags(parsed: DataFrame) -> DataFrame:
         F.element_at(parts, -1) == "", F.slice(parts, F.lit(1), F.size(parts) - 1)
     ).otherwise(parts)
     exploded = parsed.select("title_id", rest.alias("_rest"), F.posexplode(tags).alias("_pos", "tag"))
+    if normalize:
+        exploded = exploded.select(
+            "title_id", "_pos", F.trim("tag").alias("tag"), F.concat(F.lit(" "), F.trim("_rest")).alias("_rest")
+        )
+        separator = " -"
+    else:
+        separator = "-"
     return exploded.select(
         "title_id",
         (F.col("_pos") + 1).cast("int").alias("tag_pos"),
         "tag",
-        F.concat(F.lit(" - "), F.col("tag"), F.lit("-"), F.col("_rest")).alias("search_key"),
+        F.concat(F.lit(" - "), F.col("tag"), F.lit(separator), F.col("_rest")).alias("search_key"),
     )
 
 
@@ -133,10 +151,10 @@ def project_labels(tag_matches: DataFrame) -> DataFrame:
     )
 
 
-def classify(titles: DataFrame, rules: DataFrame) -> DataFrame:
+def classify(titles: DataFrame, rules: DataFrame, normalize: bool = False) -> DataFrame:
     """title_id, ticket_id, subject, project label and matched tag count of every title."""
-    parsed = parse_ticket_titles(titles)
-    tags = subject_tags(parsed)
+    parsed = parse_ticket_titles(titles, normalize)
+    tags = subject_tags(parsed, normalize)
     labels = project_labels(match_rules(tags, rules, "left"))
     out = parsed.join(labels, "title_id", "left")
     return out.select(
@@ -154,13 +172,24 @@ def decode_placeholders(c: Column) -> Column:
     return c
 
 
-def render_headers(classified: DataFrame, id_prefix: str = "") -> DataFrame:
-    """The 11-line journal header block of every title, lines joined by CR LF."""
+def render_headers(
+    classified: DataFrame, id_prefix: str = "", links: dict[str, Column] | None = None
+) -> DataFrame:
+    """The 11-line journal header block of every title, lines joined by CR LF.
+
+    ``links`` maps each of the six link names, in order, to a target column
+    (e.g. built from ``ticket_id``); by default the targets are placeholders.
+    ``id_prefix='M'`` makes the heading a timesheet ticket heading.
+    """
     subject = decode_placeholders(F.col("subject"))
     project = decode_placeholders(F.col("project"))
+    if links is None:
+        link_lines = [F.lit(link) for link in HEADER_LINKS]
+    else:
+        link_lines = [F.concat(F.lit(f"[{name}]("), target, F.lit(")")) for name, target in links.items()]
     lines = [
         F.concat(F.lit("# " + id_prefix), F.col("ticket_id"), F.lit(" - "), subject),
-        *[F.lit(link) for link in HEADER_LINKS],
+        *link_lines,
         F.lit(HEADER_TIME_LINE),
         F.concat(F.lit("TSProject: "), project),
         F.lit(HEADER_START_LINE),
