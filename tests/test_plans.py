@@ -76,9 +76,18 @@ def test_scans_read_only_needed_columns(spark, sf001):
 
 
 def test_top_k_is_limited_per_group_before_the_shuffle(spark, sf001):
-    df = wl.assigned_worklist(Tracker(spark, sf001))
-    df.count()
-    assert "WindowGroupLimit" in plan_of(df)
+    from pyspark.sql import functions as F
+
+    from worklog.operators import tracker as tr
+
+    t = Tracker(spark, sf001)
+    issues = tr.open_issues(tr.issues_by_assignee(t.issues, t.users), t.statuses)
+    top = tr.top_k_per_group(issues, "username", [F.desc("last_updated"), F.desc("id")], 15)
+    tree = plan_of(top).split("\n\n")[0]
+    # The tree prints parents first: a partial group limit below the exchange
+    # comes after it, the final one above it comes before it.
+    assert tree.count("WindowGroupLimit") == 2
+    assert tree.index("WindowGroupLimit") < tree.index("Exchange") < tree.rindex("WindowGroupLimit")
 
 
 def test_newest_note_is_an_aggregation_not_a_window_on_issue(spark, sf001):
