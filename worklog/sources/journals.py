@@ -74,7 +74,7 @@ def journal_quarantine(files: DataFrame) -> DataFrame:
 
 
 def week_filter(dates: list) -> Column:
-    """Rows whose file name starts with one of ``dates`` as yyyyMMdd.
+    """Rows whose file name starts with one of ``dates`` (e.g. a week's) as yyyyMMdd.
 
     ``startswith`` filters reach the Parquet scan as pushed predicates, so only
     the week's files are read.
