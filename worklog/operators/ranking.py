@@ -2,17 +2,16 @@
 
 A plain ``row_number().over(Window.partitionBy(g).orderBy(...))`` sends every
 row of a group to one task.  When one group holds a large share of the table
-(a standing ticket that collects most notes), that task becomes the job.
-
-``group_row_number`` instead range-partitions on the full sort key, so a large
-group is cut into consecutive slices across many partitions.  Each slice is
-numbered locally, and each slice's offset is the row count of the same group in
-the slices before it, taken from a small per-(partition, group) count table.
-The result equals the plain window's row numbers.
-
-The sliced rows are checkpointed once (to the shared checkpoint folder), so
-both the local numbering and the slice counts see the same slice of every row
-even when adaptive execution would coalesce partitions differently for each.
+(a standing ticket that collects a tenth of all notes), that task becomes the
+job.
+
+``group_row_number`` splits each group into slices by a ``slice`` column that
+follows the sort order (for notes sorted newest first: the week of
+submission).  Each (group, slice) is numbered in its own window partition, and
+each slice's offset is the number of rows of the same group in the slices
+ordered before it, taken from a small per-(group, slice) count table.  The
+result equals the plain window's row numbers, and is deterministic: slices
+come from the data, not from partition ids.
 """
 
 from __future__ import annotations
@@ -20,38 +19,31 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from worklog.session import checkpoint_root
-
 
 def group_row_number(
     df: DataFrame,
     group: list[str],
     order: list[Column],
+    slice_key: Column,
+    slice_descending: bool = True,
     name: str = "row_number",
-    partitions: int | None = None,
 ) -> DataFrame:
     """Add ``name``: 1-based position of each row within ``group`` in ``order``.
 
     ``order`` must make rows unique within a group (end it with a key column).
+    ``slice_key`` must not decrease along ``order`` when ``slice_descending`` is
+    False, and must not increase along it when True (e.g. the week of a date
+    that ``order`` sorts descending).
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sort_key = [F.col(g).asc() for g in group] + list(order)
-    checkpoint_root(df.sparkSession)
-    sliced = df.repartitionByRange(n, *sort_key).withColumn("_slice", F.spark_partition_id()).checkpoint()
+    sliced = df.withColumn("_slice", slice_key)
     local = sliced.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_slice", *group).orderBy(*order))
+        "_local", F.row_number().over(Window.partitionBy(*group, "_slice").orderBy(*order))
     )
-    counts = sliced.groupBy("_slice", *group).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_n").over(
-                Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    ).drop("_n")
-    out = local.join(offsets, ["_slice", *group], "inner")
+    counts = sliced.groupBy(*group, "_slice").agg(F.count(F.lit(1)).alias("_n"))
+    slice_order = F.desc("_slice") if slice_descending else F.asc("_slice")
+    before = Window.partitionBy(*group).orderBy(slice_order).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    out = local.join(offsets, [*group, "_slice"], "inner")
     return out.withColumn(name, (F.col("_local") + F.col("_offset")).cast("int")).drop(
         "_slice", "_local", "_offset"
     )

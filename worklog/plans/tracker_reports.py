@@ -28,6 +28,7 @@ from worklog.session import use_utc
 from worklog.sources.tables import Tracker
 
 SECONDS_PER_DAY = 86_400
+SECONDS_PER_WEEK = 7 * SECONDS_PER_DAY
 
 
 # --- notes --------------------------------------------------------------------------
@@ -52,7 +53,10 @@ def latest_note_per_issue(t: Tracker) -> DataFrame:
 def issue_note_history(t: Tracker) -> DataFrame:
     """Every distinct note, numbered newest first within its issue, with a preview."""
     notes = tr.distinct_notes(t.notes)
-    numbered = group_row_number(notes, ["bug_id"], [F.desc("date_submitted"), F.desc("id")], name="seq")
+    week = F.floor(F.col("date_submitted") / F.lit(SECONDS_PER_WEEK))
+    numbered = group_row_number(
+        notes, ["bug_id"], [F.desc("date_submitted"), F.desc("id")], slice_key=week, name="seq"
+    )
     rows = tr.with_author(numbered, t.users)
     rows = tr.with_note_text(rows, t.texts, prefilter=False)
     return rows.select(
