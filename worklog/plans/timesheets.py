@@ -299,3 +299,29 @@ def author_week_utilization_job(spark: SparkSession, root: str) -> DataFrame:
             "top_share"
         ),
     )
+
+
+LATE_EDIT_DAYS = 7
+
+
+def journal_edit_lag(files: DataFrame, late_days: int = LATE_EDIT_DAYS) -> DataFrame:
+    """Per author: journals, journals last modified more than ``late_days`` after their
+    date (back-filled timesheets), and the largest lag in days.
+
+    The lag is the number of days from the journal date to the UTC date of the
+    file's modification time; repeated rows of one file count once.
+    """
+    rows = js.classify_journal_files(files).where(F.col("reason").isNull())
+    per_journal = rows.groupBy("author", "journal_date").agg(F.max("modified_at").alias("_modified"))
+    lag = F.datediff(F.to_date("_modified"), F.col("journal_date"))
+    return per_journal.groupBy("author").agg(
+        F.count(F.lit(1)).alias("journals"),
+        F.count(F.when(lag > late_days, 1)).alias("late_journals"),
+        F.max(lag).alias("max_lag_days"),
+    )
+
+
+def journal_edit_lag_job(spark: SparkSession, root: str) -> DataFrame:
+    """How long after their date each author's journals were last modified."""
+    use_utc(spark)
+    return journal_edit_lag(journal_files(spark, root))
