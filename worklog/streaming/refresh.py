@@ -100,9 +100,14 @@ def refresh_timesheets(
 
 
 def current_project_day_hours(spark: SparkSession, folder: str) -> DataFrame:
-    return bt.read_store(spark, f"{folder}/project_day_hours").select(
-        "author", "week_start", "journal_date", "day", "project", "hours", "headings"
-    )
+    """Per-day project hours kept by the stream; empty before the first journal."""
+    stored = bt.read_store(spark, f"{folder}/project_day_hours")
+    if stored is None:
+        return spark.createDataFrame(
+            [], "author string, week_start date, journal_date date, day string, project string, "
+            "hours decimal(18,4), headings string"
+        )
+    return stored.select("author", "week_start", "journal_date", "day", "project", "hours", "headings")
 
 
 def timesheet_stream_job(spark: SparkSession, root: str) -> DataFrame:
