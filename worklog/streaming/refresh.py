@@ -82,9 +82,11 @@ def refresh_timesheets(
 
     def on_new(journals: DataFrame, batch_id: int) -> None:
         bt.write_batch(ts.with_week(jt.project_days(journals)), pdh_store, batch_id)
-        added = bt.read_store(spark, pdh_store).where(F.col(bt.BATCH_COLUMN) == F.lit(batch_id))
-        changed = added.select("week_start").distinct()
-        week_rows = bt.read_store(spark, pdh_store).drop(bt.BATCH_COLUMN).join(changed, "week_start", "left_semi")
+        stored = bt.read_store(spark, pdh_store)
+        if stored is None:
+            return
+        changed = stored.where(F.col(bt.BATCH_COLUMN) == F.lit(batch_id)).select("week_start").distinct()
+        week_rows = stored.drop(bt.BATCH_COLUMN).join(changed, "week_start", "left_semi")
         docs = ts.timesheet_documents(week_rows)
         write_timesheets(docs, f"{folder}/timesheets", only_present_weeks=True)
 
