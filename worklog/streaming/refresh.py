@@ -86,7 +86,9 @@ def refresh_timesheets(
         if stored is None:
             return
         changed = stored.where(F.col(bt.BATCH_COLUMN) == F.lit(batch_id)).select("week_start").distinct()
-        week_rows = stored.drop(bt.BATCH_COLUMN).join(changed, "week_start", "left_semi")
+        # A second read of the store, so the semi join is not a join of one plan with itself.
+        all_rows = bt.read_store(spark, pdh_store).drop(bt.BATCH_COLUMN)
+        week_rows = all_rows.join(changed, "week_start", "left_semi")
         docs = ts.timesheet_documents(week_rows)
         write_timesheets(docs, f"{folder}/timesheets", only_present_weeks=True)
 
