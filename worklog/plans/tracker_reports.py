@@ -278,3 +278,43 @@ stale_assigned_issues_job = _job(stale_assigned_issues)
 note_activity_daily_job = _job(note_activity_daily)
 monthly_writers_approx_job = _job(monthly_writers_approx)
 top_noted_issues_job = _job(top_noted_issues)
+
+
+ESCALATION_DAYS = 14
+
+
+def reminder_escalations(
+    t: Tracker, as_of: dt.datetime | None = None, min_days: int = ESCALATION_DAYS
+) -> DataFrame:
+    """Per user and open issue: their latest reminder, if unanswered for more than ``min_days``.
+
+    A reminder is answered when the user wrote any note on the issue strictly
+    after it.  ``waiting_days`` are whole days from the reminder to ``as_of``
+    (default 2024-07-01 00:00 UTC); ``reminders`` counts the distinct reminders
+    addressed to the user on that issue; ``reminded_by`` is the login of the
+    latest reminder's writer.
+    """
+    as_of = as_of or dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
+    cut = int(as_of.replace(tzinfo=as_of.tzinfo or dt.timezone.utc).timestamp())
+    rcpt = tr.reminder_recipients(t.notes, t.users)
+    per_pair = rcpt.groupBy("user_id", "username", "bug_id").agg(
+        F.max(F.struct("date_submitted", "note_id", "reporter_id")).alias("_m"),
+        F.countDistinct("note_id").alias("reminders"),
+    ).select("user_id", "username", "bug_id", "_m.*", "reminders")
+    open_ids = tr.open_issues(t.issues.select("id", "status"), t.statuses).select(F.col("id").alias("bug_id"))
+    pending = tr.attach_replies(per_pair.join(open_ids, "bug_id", "left_semi"), t.notes)
+    waiting = F.floor((F.lit(cut) - F.col("date_submitted")) / F.lit(SECONDS_PER_DAY))
+    late = pending.where(F.col("reply_epoch").isNull()).withColumn("waiting_days", waiting.cast("int"))
+    late = late.where(F.col("waiting_days") > min_days)
+    writers = t.users.select(F.col("id").alias("reporter_id"), F.col("username").alias("reminded_by"))
+    return late.join(writers, "reporter_id", "left").select(
+        "username",
+        "bug_id",
+        "reminded_by",
+        epoch_to_timestamp("date_submitted").alias("reminded_at"),
+        "waiting_days",
+        "reminders",
+    )
+
+
+reminder_escalations_job = _job(reminder_escalations)
