@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from worklog.functions.dates import week_start
 from worklog.functions.text import (
     display_name,
     epoch_to_timestamp,
@@ -318,3 +319,49 @@ def reminder_escalations(
 
 
 reminder_escalations_job = _job(reminder_escalations)
+
+
+def handler_week_activity(t: Tracker) -> DataFrame:
+    """Per user and Sunday-to-Saturday week (UTC): notes written, issues noted,
+    own issues noted (issues the user handles), and reminders received.
+
+    Notes are de-duplicated, then pre-aggregated per (writer, week, issue)
+    before meeting the issue table, so a busy issue is one row per writer and
+    week.  One row per (user, week) with a note written or a reminder received.
+    """
+    def week_of(epoch: str) -> Column:
+        return week_start(F.to_date(epoch_to_timestamp(epoch)))
+
+    notes = tr.distinct_notes(t.notes.select("id", "bug_id", "reporter_id", "date_submitted"))
+    per_issue = notes.groupBy(
+        F.col("reporter_id").alias("user_id"), week_of("date_submitted").alias("week_start"), "bug_id"
+    ).agg(F.count(F.lit(1)).alias("_n"))
+    handlers = t.issues.select(F.col("id").alias("bug_id"), "handler_id")
+    written = (
+        per_issue.join(handlers, "bug_id", "left")
+        .groupBy("user_id", "week_start")
+        .agg(
+            F.sum("_n").alias("notes_written"),
+            F.count(F.lit(1)).alias("issues_noted"),
+            F.count(F.when(F.col("handler_id") == F.col("user_id"), 1)).alias("own_issues_noted"),
+        )
+    )
+    received = (
+        tr.reminder_recipients(t.notes, t.users)
+        .groupBy("user_id", week_of("date_submitted").alias("week_start"))
+        .agg(F.count(F.lit(1)).alias("reminders_received"))
+    )
+    users = t.users.select(F.col("id").alias("user_id"), "username")
+    rows = written.join(received, ["user_id", "week_start"], "full").join(users, "user_id", "inner")
+    zero = F.lit(0).cast("bigint")
+    return rows.select(
+        "username",
+        "week_start",
+        F.coalesce("notes_written", zero).alias("notes_written"),
+        F.coalesce("issues_noted", zero).alias("issues_noted"),
+        F.coalesce("own_issues_noted", zero).alias("own_issues_noted"),
+        F.coalesce("reminders_received", zero).alias("reminders_received"),
+    )
+
+
+handler_week_activity_job = _job(handler_week_activity)
