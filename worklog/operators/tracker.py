@@ -156,6 +156,27 @@ def reminder_recipients(notes: DataFrame, users: DataFrame, username: str | None
     return out.dropDuplicates(["note_id", "user_id"])
 
 
+def newest_reminder_per_pair(notes: DataFrame, users: DataFrame) -> DataFrame:
+    """Per (addressed user, issue): the newest reminder (time, then note id).
+
+    Columns: user_id, bug_id, note_epoch, note_id, reporter_id, bugnote_text_id.
+    A ``max`` aggregation: repeated or re-delivered rows do not change it, and
+    results over parts of the notes merge by taking the max again.
+    """
+    rcpt = reminder_recipients(notes, users)
+    newest = rcpt.groupBy("user_id", "bug_id").agg(
+        F.max(
+            F.struct(
+                F.col("date_submitted").alias("note_epoch"),
+                F.col("note_id"),
+                F.col("reporter_id"),
+                F.col("bugnote_text_id"),
+            )
+        ).alias("_m")
+    )
+    return newest.select("user_id", "bug_id", "_m.*")
+
+
 def last_note_by_writer(notes: DataFrame) -> DataFrame:
     """Latest note time of every (issue, writer) pair, any note type."""
     return notes.groupBy("bug_id", F.col("reporter_id").alias("user_id")).agg(
@@ -176,8 +197,12 @@ def attach_replies(
     if prefilter:
         pairs = reminders.select("bug_id", F.col("user_id").alias("reporter_id")).distinct()
         notes = notes.join(pairs, ["bug_id", "reporter_id"], "left_semi")
-    last = last_note_by_writer(notes)
-    out = reminders.join(last, ["bug_id", "user_id"], "left")
+    return attach_last_notes(reminders, last_note_by_writer(notes), reminded_col)
+
+
+def attach_last_notes(reminders: DataFrame, last_notes: DataFrame, reminded_col: str = "date_submitted") -> DataFrame:
+    """Join (issue, writer) latest-note times and derive the reply."""
+    out = reminders.join(last_notes, ["bug_id", "user_id"], "left")
     return out.withColumn(
         "reply_epoch",
         F.when(F.col("last_note_epoch") > F.col(reminded_col), F.col("last_note_epoch")),
