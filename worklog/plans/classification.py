@@ -138,3 +138,57 @@ def unmapped_tag_counts_job(spark: SparkSession, root: str) -> DataFrame:
     return top.select(
         F.row_number().over(Window.orderBy(F.desc("titles"), F.asc("tag"))).alias("rank"), "tag", "titles"
     )
+
+
+def ticket_title_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Tickets whose titles disagree: more than one project label or tag set.
+
+    Per padded ticket id with at least two titles: titles, distinct labels,
+    distinct tag sets (tags trimmed and lower-cased, in title order), the
+    labels in binary order joined with ' | ', and the first and last capture
+    time.  Only tickets with more than one label or more than one tag set are
+    reported.  Labels are folded per ticket with ``collect_set``, whose size is
+    bounded by the distinct labels, not by the number of titles.
+    """
+    t = titles(spark, root)
+    classified = cl.classify(t, active(spark, root))
+    tags = cl.subject_tags(cl.parse_ticket_titles(t))
+    tag_sets = tags.groupBy("title_id").agg(
+        F.array_join(
+            F.transform(
+                F.array_sort(F.collect_list(F.struct("tag_pos", F.lower(F.trim("tag")).alias("t")))),
+                lambda x: x["t"],
+            ),
+            ",",
+        ).alias("tag_set")
+    )
+    rows = (
+        classified.join(t.select("title_id", "captured_at"), "title_id")
+        .join(tag_sets, "title_id", "left")
+        .withColumn("tag_set", F.coalesce("tag_set", F.lit("")))
+    )
+    per_ticket = rows.groupBy("ticket_id").agg(
+        F.count(F.lit(1)).alias("titles"),
+        F.array_sort(F.collect_set("project")).alias("_labels"),
+        F.countDistinct("tag_set").alias("tag_sets"),
+        F.min("captured_at").alias("first_captured"),
+        F.max("captured_at").alias("last_captured"),
+    )
+    drift = per_ticket.where(
+        (F.col("titles") > 1) & ((F.size("_labels") > 1) | (F.col("tag_sets") > 1))
+    )
+    return drift.select(
+        "ticket_id",
+        "titles",
+        F.size("_labels").cast("bigint").alias("labels"),
+        "tag_sets",
+        F.array_join("_labels", " | ").alias("label_list"),
+        "first_captured",
+        "last_captured",
+    )
+
+
+def ticket_title_drift_job(spark: SparkSession, root: str) -> DataFrame:
+    """Tickets whose titles carry more than one project label or tag set."""
+    use_utc(spark)
+    return ticket_title_drift(spark, root)
