@@ -185,7 +185,11 @@ def last_note_by_writer(notes: DataFrame) -> DataFrame:
 
 
 def attach_replies(
-    reminders: DataFrame, notes: DataFrame, reminded_col: str = "date_submitted", prefilter: bool = False
+    reminders: DataFrame,
+    notes: DataFrame,
+    reminded_col: str = "date_submitted",
+    prefilter: bool = False,
+    broadcast_pairs: bool = False,
 ) -> DataFrame:
     """Add the recipient's latest note on the issue and, if strictly later, the reply.
 
@@ -196,6 +200,8 @@ def attach_replies(
     """
     if prefilter:
         pairs = reminders.select("bug_id", F.col("user_id").alias("reporter_id")).distinct()
+        if broadcast_pairs:
+            pairs = F.broadcast(pairs)
         notes = notes.join(pairs, ["bug_id", "reporter_id"], "left_semi")
     return attach_last_notes(reminders, last_note_by_writer(notes), reminded_col)
 
@@ -226,18 +232,25 @@ def top_k_per_group(df: DataFrame, group: str, order: list, k: int) -> DataFrame
 
 
 def with_note_text(
-    df: DataFrame, texts: DataFrame, text_id_col: str = "bugnote_text_id", prefilter: bool = True
+    df: DataFrame,
+    texts: DataFrame,
+    text_id_col: str = "bugnote_text_id",
+    prefilter: bool = True,
+    broadcast_needed: bool = False,
 ) -> DataFrame:
     """Left lookup of the note text by text id.
 
     With ``prefilter`` the text table is first semi-joined with the ids ``df``
     needs, so the large table is scanned once and filtered map-side (the id
     list is the small side), and only the needed texts meet ``df``.  Use it
-    when ``df`` needs far fewer texts than the table holds.
+    when ``df`` needs far fewer texts than the table holds.  Pass
+    ``broadcast_needed`` only when the caller has bounded the rows of ``df``.
     """
     t = texts.select(F.col("id").alias("_tid"), F.col("note"))
     if prefilter:
         needed = df.select(F.col(text_id_col).alias("_need")).where(F.col("_need").isNotNull()).distinct()
+        if broadcast_needed:
+            needed = F.broadcast(needed)
         t = t.join(needed, t["_tid"] == needed["_need"], "left_semi")
     return df.join(t, df[text_id_col] == t["_tid"], "left").drop("_tid")
 
