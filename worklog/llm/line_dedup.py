@@ -24,10 +24,8 @@ from worklog.llm.documents import materialized, read_table, row_key
 
 #: Lines longer than this many characters are cut at the ends of sentences.
 LONG_LINE = 160
-#: Lines in the rolling hash; one hash in ``CUT_EVERY`` ends a chunk; lines that a chunk has at least.
+#: Lines in the rolling hash.
 WINDOW_LINES = 2
-CUT_EVERY = 2
-LEAST_LINES = 2
 
 SENTENCE = re.compile(r"(?<=[.!?]) ")
 
@@ -45,22 +43,21 @@ def lines_of(text: str) -> list[str]:
 
 
 def chunk_ends(lines: list[str]) -> list[int]:
-    """Numbers of lines after which a chunk ends.  A rest shorter than a chunk belongs to the last one."""
-    ends: list[int] = []
+    """Numbers of lines after which a chunk ends.
+
+    That is where the rolling hash is smaller than one line earlier and one line later.
+    So chunks have two lines or more without counting from the last end, which would
+    carry a shift along.
+    """
     hashes = [xxhash.xxh64_intdigest(line.strip().encode("utf-8", "replace")) for line in lines]
-    last = 0
-    for i in range(LEAST_LINES, len(lines) + 1):
-        rolling = 0
+    rolling = []
+    for i in range(1, len(lines) + 1):
+        value = 0
         for h in hashes[max(0, i - WINDOW_LINES) : i]:
-            rolling = (rolling * 31 + h) % (1 << 64)
-        if i - last >= LEAST_LINES and (rolling >> 20) % CUT_EVERY == 0:
-            ends.append(i)
-            last = i
-    if last < len(lines):
-        if ends and len(lines) - last < LEAST_LINES:
-            ends.pop()
-        ends.append(len(lines))
-    return ends
+            value = (value * 0x9E3779B97F4A7C15 + h) % (1 << 64)
+        rolling.append(value ^ value >> 32)
+    ends = [i for i in range(2, len(lines) - 1) if rolling[i - 2] > rolling[i - 1] < rolling[i]]
+    return [*ends, len(lines)] if lines else []
 
 
 def chunks_of(text: str) -> list[tuple[int, int, int]]:
@@ -71,7 +68,7 @@ def chunks_of(text: str) -> list[tuple[int, int, int]]:
         places.append(places[-1] + len(line))
     out, first = [], 0
     for end in chunk_ends(lines):
-        if end - first >= LEAST_LINES:
+        if end - first >= 2:
             chunk = text[places[first] : places[end]].rstrip("\n ")
             digest = xxhash.xxh64_intdigest(chunk.encode("utf-8", "replace"))
             out.append((places[first], places[first] + len(chunk), digest - (1 << 63)))
