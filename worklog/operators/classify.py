@@ -20,13 +20,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from worklog.operators.sizing import small_side
-
 EN_DASH = "–"
 # Label of a tag with no matching rule, or whose rule has an empty project.
 UNKNOWN_PROJECT = "? • ?"
 LABEL_SEPARATOR = ", "
 TICKET_ID_WIDTH = 7
+# Characters in a piece of literal text by which search keys find rule masks,
+# and how many masks without such a piece are tested against every key.
+PIECE = 3
+MOST_LOOSE_MASKS = 1_000
 
 # Possessive quantifiers: the non-1-9 prefix is always the longest one.
 TICKET_DIGITS_PATTERN = r"^[^1-9]*+([0-9]+)"
@@ -110,30 +112,53 @@ def literal_backslashes(mask: Column) -> Column:
     return F.replace(mask, F.lit("\\"), F.lit("\\\\"))
 
 
-def longest_literal(mask: Column) -> Column:
-    """The longest wildcard-free part of a mask, lower-cased."""
-    parts = F.split(F.lower(mask), "[%_]", -1)
-    return F.element_at(F.array_sort(parts, lambda a, b: F.length(b) - F.length(a)), 1)
+def text_pieces(text: Column) -> Column:
+    """All distinct runs of ``PIECE`` characters in a text."""
+    starts = F.when(F.length(text) >= PIECE, F.sequence(F.lit(1), F.length(text) - PIECE + 1)).otherwise(F.array())
+    return F.array_distinct(F.transform(starts, lambda i: F.substr(text, i, F.lit(PIECE))))
+
+
+def mask_pieces(rules: DataFrame) -> DataFrame:
+    """``rules`` with ``_piece``: a piece of literal text that every match of the mask contains.
+
+    Of a mask's pieces, one of letters and digits that few masks share tells most.
+    Masks without three literal characters in a row have none.
+    """
+    literals = F.split(F.lower(F.col("summary_mask")), "[%_]", -1)
+    pieces = rules.select("rule_id", F.explode(F.flatten(F.transform(literals, text_pieces))).alias("_piece"))
+    shared = pieces.groupBy("_piece").agg(F.countDistinct("rule_id").alias("_masks"))
+    rank = F.struct(F.col("_piece").rlike(r"[\s\p{Punct}]"), "_masks", "_piece")
+    chosen = pieces.join(shared, "_piece").groupBy("rule_id").agg(F.min(rank)["_piece"].alias("_piece"))
+    return rules.join(chosen, "rule_id", "left")
 
 
 def match_rules(tags: DataFrame, rules: DataFrame, how: str = "inner") -> DataFrame:
     """Tags joined to the active rules whose mask fits their whole search key.
 
-    A broadcast nested-loop join: every tag is tested against every active
-    rule.  The rule table is a small, fixed seed; ``small_side`` checks that
-    before it is broadcast.  A mask's pattern is a column, so LIKE compiles it
-    per pair; a cheap substring test of the mask's longest literal part runs
-    first and lets only candidate pairs reach the pattern match.
+    Distinct search keys are matched once.  Keys and masks meet in an equi-join on
+    pieces of literal text, which Spark can broadcast or shuffle, and LIKE confirms
+    each candidate.  Masks without such a piece (``%``) are tested against every key;
+    they must be few.
     """
-    r = rules.select(
-        "rule_id",
-        F.col("project").alias("rule_project"),
-        literal_backslashes(F.col("summary_mask")).alias("_pattern"),
-        longest_literal(F.col("summary_mask")).alias("_literal"),
+    masks = mask_pieces(
+        rules.select(
+            "rule_id",
+            F.col("project").alias("rule_project"),
+            "summary_mask",
+            literal_backslashes(F.col("summary_mask")).alias("_pattern"),
+        )
+    )
+    keys = tags.select("search_key").distinct()
+    fits = F.ilike(F.col("search_key"), F.col("_pattern"))
+    by_piece = keys.select("search_key", F.explode(text_pieces(F.lower("search_key"))).alias("_piece")).join(
+        masks.where(F.col("_piece").isNotNull()), "_piece"
     )
-    keyed = tags.withColumn("_key_lower", F.lower(F.col("search_key")))
-    cond = (F.instr(F.col("_key_lower"), F.col("_literal")) > 0) & F.ilike(F.col("search_key"), F.col("_pattern"))
-    return keyed.join(small_side(r, 10_000), cond, how).drop("_pattern", "_literal", "_key_lower")
+    loose = masks.where(F.col("_piece").isNull() & F.col("_pattern").isNotNull())
+    if loose.limit(MOST_LOOSE_MASKS + 1).count() > MOST_LOOSE_MASKS:
+        raise ValueError(f"more than {MOST_LOOSE_MASKS} rule masks lack {PIECE} literal characters in a row")
+    found = ["search_key", "rule_id", "rule_project"]
+    matches = by_piece.where(fits).select(found).unionAll(keys.join(F.broadcast(loose), fits).select(found))
+    return tags.join(matches, "search_key", how).select(*tags.columns, "rule_id", "rule_project")
 
 
 def project_labels(tag_matches: DataFrame) -> DataFrame:
