@@ -82,11 +82,11 @@ def journal_scan_job(spark: SparkSession, root: str) -> DataFrame:
     folder = run_folder(spark, "journal_scan")
     write_quarantine(js.journal_quarantine(files), f"{folder}/quarantine")
     journals = js.journal_scan(files)
-    # One file per date folder instead of one per task and date.
-    journals.repartition("journal_date").write.mode("overwrite").partitionBy("journal_date").parquet(
+    # One file per date folder instead of one per task and date, or several where a date has many journals.
+    journals.hint("rebalance", F.col("journal_date")).write.mode("overwrite").partitionBy("journal_date").parquet(
         f"{folder}/journals"
     )
-    stored = spark.read.parquet(f"{folder}/journals")
+    stored = spark.read.schema(journals.schema).parquet(f"{folder}/journals")
     return stored.select("author", F.col("journal_date").cast("date").alias("journal_date"), "file_name", "body")
 
 
