@@ -156,14 +156,14 @@ def reminder_recipients(notes: DataFrame, users: DataFrame, username: str | None
     return out.dropDuplicates(["note_id", "user_id"])
 
 
-def newest_reminder_per_pair(notes: DataFrame, users: DataFrame) -> DataFrame:
-    """Per (addressed user, issue): the newest reminder (time, then note id).
+def newest_reminder_per_pair(notes: DataFrame, users: DataFrame, username: str | None = None) -> DataFrame:
+    """Per (addressed user, issue): the newest reminder (time, then note id), of one user if named.
 
     Columns: user_id, bug_id, note_epoch, note_id, reporter_id, bugnote_text_id.
     A ``max`` aggregation: repeated or re-delivered rows do not change it, and
     results over parts of the notes merge by taking the max again.
     """
-    rcpt = reminder_recipients(notes, users)
+    rcpt = reminder_recipients(notes, users, username)
     newest = rcpt.groupBy("user_id", "bug_id").agg(
         F.max(
             F.struct(

@@ -22,4 +22,4 @@ WHERE l.rn = 1
   AND coalesce(lower(rtrim(s.status_name)), '') <> 'closed'
   AND NOT EXISTS (SELECT 1 FROM bugnotes n2 WHERE n2.bug_id = l.bug_id AND n2.reporter_id = l.user_id
                   AND n2.date_submitted > l.date_submitted)
-  AND floor((1719792000 - l.date_submitted) / 86400) > 14
+  AND 1719792000 - l.date_submitted > 14 * 86400

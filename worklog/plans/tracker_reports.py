@@ -306,7 +306,7 @@ def reminder_escalations(
     pending = tr.attach_replies(per_pair.join(open_ids, "bug_id", "left_semi"), t.notes)
     waiting = F.floor((F.lit(cut) - F.col("date_submitted")) / F.lit(SECONDS_PER_DAY))
     late = pending.where(F.col("reply_epoch").isNull()).withColumn("waiting_days", waiting.cast("int"))
-    late = late.where(F.col("waiting_days") > min_days)
+    late = late.where(F.lit(cut) - F.col("date_submitted") > min_days * SECONDS_PER_DAY)
     writers = t.users.select(F.col("id").alias("reporter_id"), F.col("username").alias("reminded_by"))
     return late.join(writers, "reporter_id", "left").select(
         "username",

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from worklog.functions.dates import day_name
 
 # File-name shape of a journal: 8 digits, ' - ', 3 letters, '.md' (exact case).
-JOURNAL_NAME_SHAPE = r"^[0-9]{8} - [A-Za-z]{3}\.md$"
+JOURNAL_NAME_SHAPE = r"^[0-9]{8} - [A-Za-z]{3}\.md\z"
 # Raw-file glob used when listing a journal folder (any case of '.md').
 JOURNAL_FILE_GLOB = "???????? - ???.[mM][dD]"
 
@@ -92,8 +92,12 @@ def scan_journal_folder(spark: SparkSession, root: str) -> DataFrame:
     inside one row.  The file name is taken from the last path segment of the
     decoded path, since the metadata file name is URL-encoded.
     """
-    raw = spark.read.text(root, wholetext=True, pathGlobFilter=JOURNAL_FILE_GLOB)
-    path = F.url_decode(F.col("_metadata.file_path"))
+    # Declared, since a login of digits would be read as a number.
+    raw = spark.read.schema("value string, author string").text(
+        root, wholetext=True, pathGlobFilter=JOURNAL_FILE_GLOB
+    )
+    # A plus sign stands for itself in a path; decoding would turn it into a space.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     return raw.select(
         path.alias("path"),
         F.col("author").cast("string").alias("author"),
