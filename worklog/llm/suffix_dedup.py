@@ -11,6 +11,9 @@ is many times the corpus.  Two facts make the sorting small:
 * A stretch that several documents of a batch hold is decided there: it goes from all
   but the first of them, and only the first is sent on.
 
+First, anchors alone are counted, by a short digest: only the parts of texts around
+anchors that several documents hold go on to be sorted (their zones).
+
 Records are range-partitioned by the bytes that their suffix starts with; a sample of
 suffixes gives the splitters.  Equal strings have equal anchors and so share a bucket,
 which is why no match crosses the boundary between two.  A bucket sorts its records
@@ -22,7 +25,6 @@ Places and lengths count UTF-8 bytes.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -34,25 +36,26 @@ from pyspark.sql import functions as F
 from worklog.llm.documents import read_table
 
 STRING = 50
-ANCHOR = 12
+ANCHOR = 24
 #: A string has as many places for its anchor; a record spans as many strings at most.
 PLACES = STRING - ANCHOR + 1
 LONGEST = STRING + PLACES - 1
 #: A record: its text filled up with zeros, then its length and the place of its anchor.
-WIDTH = 96
-#: Bytes of an anchor and of its surroundings on one side.  A string that holds an anchor
-#: holds one side of this length.
-SIDE = ANCHOR + PLACES // 2
-
-#: Bytes of text that a task works on at a time, and text characters for each bucket.
+WIDTH = 80
+#: Bytes of text that a task works on at a time, and characters of text for each bucket of records and of digests.
 BATCH_BYTES = 4_000_000
 BUCKET_CHARS = 8_000_000
+DIGEST_CHARS = 16_000_000
+#: Bytes of a digest that travel.  A bucket's size is bounded, so few anchors in it agree by
+#: chance, and those that do are told apart when records are sorted.
+DIGEST = 4
 SAMPLES_PER_BUCKET = 200
 
 #: Documents without an id come after all others.
 NO_ID = (1 << 63) - 1
 
-SPANS = "doc_id long, crc long, start long, end long"
+#: A span travels as one number: its start in the upper half, its end in the lower one.
+SPANS = "id long, crc long, span long"
 
 
 def words_at(data: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -103,136 +106,234 @@ def merged(refs: np.ndarray) -> np.ndarray:
     return np.stack([refs[0, first], refs[1, first], refs[2, first], np.maximum.reduceat(refs[3], first)])
 
 
-def records_of(pieces: list[tuple[int, int, int, bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Records of pieces (document, checksum, place, bytes): their bytes, their spans and how their suffixes start."""
+def digests(data: np.ndarray, anchors: np.ndarray) -> np.ndarray:
+    """A number for the ``ANCHOR`` bytes at each place."""
+    value = np.zeros(len(anchors), np.uint64)
+    for step in range(0, ANCHOR, 8):
+        value = (value ^ words_at(data, anchors + step)) * np.uint64(0x9E3779B97F4A7C15)
+        value ^= value >> np.uint64(31)
+    return value
+
+
+def anchored(pieces: list[tuple[int, int, int, bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of strings with one anchor in pieces (document, checksum, place, bytes).
+
+    Returns the pieces' bytes in a row, where in them each run starts and has its
+    anchor, and the run's span as document, checksum, start and end.
+    """
     data = np.frombuffer(b"".join(p[3] for p in pieces) + bytes(WIDTH), np.uint8)
+    n = len(data) - WIDTH
     ends = np.cumsum([len(p[3]) for p in pieces])
-    usable = np.ones(len(data) - WIDTH, bool)
+    usable = np.ones(n, bool)
     for (_, _, _, text), end in zip(pieces, ends, strict=True):
         usable[end - min(STRING - 1, len(text)) : end] = False
     starts = np.flatnonzero(usable)
     if not len(starts):
-        return np.zeros((0, WIDTH), np.uint8), np.zeros((4, 0), np.int64), np.zeros(0, np.uint64)
-
-    n = len(data) - WIDTH
-    value = data[: n + 16].astype(np.uint64)
-    value[:-1] |= value[1:] << np.uint64(8)
-    value[:-2] |= value[2:] << np.uint64(16)
-    mixed = (value[:n] | value[4 : n + 4] << np.uint64(32)) * np.uint64(0x9E3779B97F4A7C15)
-    mixed = (mixed ^ mixed >> np.uint64(29) ^ value[8 : n + 8]) * np.uint64(0xD6E8FEB86659FD93)
+        return data, starts, starts, np.zeros((4, 0), np.int64)
+
+    value = data[: n + ANCHOR].astype(np.uint64)
+    for step in (1, 2, 4):
+        value[:-step] |= value[step:] << np.uint64(8 * step)
+    mixed = np.zeros(n, np.uint64)
+    for step in range(0, ANCHOR, 8):
+        mixed = (mixed ^ value[step : n + step]) * np.uint64(0xD6E8FEB86659FD93)
+        mixed ^= mixed >> np.uint64(29)
     # The order in the upper half, the place in the lower one: the smallest number is the first of equal anchors.
     least = mixed & np.uint64(0xFFFFFFFF00000000) | np.arange(n, dtype=np.uint64)
     width = 1
     while width < PLACES:
         step = min(width, PLACES - width)
-        np.minimum(least[:-step], least[step:], out=least[:-step])
+        least[:-step] = np.minimum(least[:-step], least[step:])
         width += step
     anchors = (least[starts] & np.uint64(0xFFFFFFFF)).astype(np.int64)
 
     new = np.ones(len(starts), bool)
     new[1:] = (starts[1:] != starts[:-1] + 1) | (anchors[1:] != anchors[:-1])
-    first = np.flatnonzero(new)
-    lengths = np.diff(first, append=len(starts)) + STRING - 1
-    first, anchors = starts[first], anchors[first]
+    run = np.flatnonzero(new)
+    lengths = np.diff(run, append=len(starts)) + STRING - 1
+    first = starts[run]
+    piece = np.searchsorted(ends, first, side="right")
+    told = np.array([(p[0], p[1], p[2] + len(p[3]) - end) for p, end in zip(pieces, ends, strict=True)], np.int64)[piece]
+    start = told[:, 2] + first
+    return data, first, anchors[run], np.stack([told[:, 0], told[:, 1], start, start + lengths])
+
+
+def records_of(pieces: list[tuple[int, int, int, bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The records of pieces: their bytes, their spans and how their suffixes start."""
+    data, first, anchors, refs = anchored(pieces)
+    lengths = refs[3] - refs[2]
     rows = sliding_window_view(data, WIDTH)[first]
     rows[np.arange(WIDTH) >= lengths[:, None]] = 0
     rows[:, LONGEST] = lengths
     rows[:, LONGEST + 1] = anchors - first
-    of = np.searchsorted(ends, first, side="right")
-    told = np.array([(p[0], p[1], p[2] + len(p[3]) - end) for p, end in zip(pieces, ends, strict=True)], np.int64)[of]
-    start = told[:, 2] + first
-    return rows, np.stack([told[:, 0], told[:, 1], start, start + lengths]), words_at(data, anchors)
+    return rows, refs, words_at(data, anchors)
 
 
 def pieces_of(batches: Iterable[pa.RecordBatch]) -> Iterator[list[tuple[int, int, int, bytes]]]:
-    """Texts in lots of about ``BATCH_BYTES``; longer texts in overlapping pieces that hold each string once."""
+    """Texts, or their ``zones`` where given, in lots of about ``BATCH_BYTES``.
+
+    Longer ones come in overlapping pieces that hold each string once.
+    """
     lot, size = [], 0
     for batch in batches:
-        for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
+        zones = batch.column("zones") if "zones" in batch.schema.names else [None] * batch.num_rows
+        for number, crc, text, parts in zip(*(batch.column(c) for c in ("id", "crc", "text")), zones, strict=True):
             data = (text.as_py() or "").encode("utf-8", "replace")
-            number = NO_ID if doc_id.as_py() is None else doc_id.as_py()
-            crc = zlib.crc32(data)
-            for at in range(0, len(data) - STRING + 1, BATCH_BYTES):
-                lot.append((number, crc, at, data[at : at + BATCH_BYTES + STRING - 1]))
-                size += len(lot[-1][3])
-                if size >= BATCH_BYTES:
-                    yield lot
-                    lot, size = [], 0
+            parts = [(0, len(data))] if parts is None else joined(map(start_and_end, parts.as_py()))
+            for start, end in parts:
+                for at in range(start, end - STRING + 1, BATCH_BYTES):
+                    lot.append((number.as_py(), crc.as_py(), at, data[at : min(at + BATCH_BYTES + STRING - 1, end)]))
+                    size += len(lot[-1][3])
+                    if size >= BATCH_BYTES:
+                        yield lot
+                        lot, size = [], 0
     if lot:
         yield lot
 
 
+def joined(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Sorted spans, joined where they touch or overlap."""
+    out: list[tuple[int, int]] = []
+    for start, end in spans:
+        if out and start <= out[-1][1]:
+            out[-1] = out[-1][0], max(end, out[-1][1])
+        else:
+            out.append((start, end))
+    return out
+
+
 def _suffix_starts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for lot in pieces_of(batches):
         yield pa.RecordBatch.from_arrays([pa.array(records_of(lot)[2].view(np.int64))], names=["start"])
 
 
-def splitters(docs: DataFrame, chars: int) -> np.ndarray:
+def splitters(keyed: DataFrame, chars: int) -> np.ndarray:
     """Suffix starts that cut the suffixes of all documents into about equal buckets, from a sample."""
     buckets = -(-chars // BUCKET_CHARS)
     if buckets < 2:
         return np.zeros(0, np.uint64)
     share = min(1.0, buckets * SAMPLES_PER_BUCKET * PLACES / chars * 4)
-    sampled = docs.sample(share, seed=3).mapInArrow(_suffix_starts, "start long").toPandas()["start"]
+    sampled = keyed.select("id", "crc", "text").sample(share, seed=3).mapInArrow(_suffix_starts, "start long").toPandas()["start"]
     found = np.sort(sampled.to_numpy(np.int64).view(np.uint64))
     return np.unique(found[len(found) * np.arange(1, buckets) // buckets]) if len(found) else found
 
 
 def _packed(values: np.ndarray) -> bytes:
-    return pa.Codec("zstd", 3).compress(np.ascontiguousarray(values).tobytes(), asbytes=True)
+    return pa.Codec("zstd", 6).compress(np.ascontiguousarray(values).tobytes(), asbytes=True)
 
 
-def _unpacked(packed: list[bytes], sizes: list[int], width: int, kind: type) -> np.ndarray:
+def _unpacked(packed: list[bytes], sizes: list[int], width: int) -> np.ndarray:
     codec = pa.Codec("zstd")
-    size = np.dtype(kind).itemsize * width
-    parts = [codec.decompress(p, n * size, asbytes=True) for p, n in zip(packed, sizes, strict=True)]
-    return np.frombuffer(b"".join(parts), kind).reshape(-1, width)
+    parts = [codec.decompress(p, n * width, asbytes=True) for p, n in zip(packed, sizes, strict=True)]
+    return np.frombuffer(b"".join(parts), np.uint8).reshape(-1, width)
 
 
-def _send_records(bounds: np.ndarray):
-    """Rows for each bucket: records not decided yet with their spans, and spans to remove (without records)."""
+def _packed_refs(refs: np.ndarray) -> bytes:
+    """Differences between neighbours, which are mostly small numbers, with lengths for ends."""
+    return _packed(np.diff(np.stack([*refs[:3], refs[3] - refs[2]]), axis=1, prepend=0))
+
+
+def _unpacked_refs(packed: list[bytes], sizes: list[int]) -> np.ndarray:
+    codec = pa.Codec("zstd")
+    parts = [np.zeros((4, 0), np.int64)]
+    for p, n in zip(packed, sizes, strict=True):
+        refs = np.cumsum(np.frombuffer(codec.decompress(p, n * 32, asbytes=True), np.int64).reshape(4, n), axis=1)
+        refs[3] += refs[2]
+        parts.append(refs)
+    return np.concatenate(parts, axis=1)
+
+
+SENT = "bucket long, n long, content binary, refs binary"
+
+
+def _dealt(bucket: np.ndarray, content: np.ndarray, refs: np.ndarray, decided: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """A row for each bucket with what falls into it, and one without content for spans that are decided."""
+    out = []
+    if decided.shape[1]:
+        out.append((int(decided[0, 0] % buckets), decided.shape[1], None, _packed_refs(decided)))
+    order = np.argsort(bucket, kind="stable")
+    cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
+    for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
+        if a < b:
+            out.append((i, int(b - a), _packed(content[order[a:b]]), _packed_refs(refs[:, order[a:b]])))
+    columns = zip(*out, strict=True) if out else [[]] * 4
+    kinds = [pa.int64(), pa.int64(), pa.binary(), pa.binary()]
+    arrays = [pa.array(list(c), k) for c, k in zip(columns, kinds, strict=True)]
+    return pa.RecordBatch.from_arrays(arrays, names=["bucket", "n", "content", "refs"])
+
+
+def _received(table: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Content, its spans, and the decided spans of a bucket."""
+    decided, sent = table.filter(table["content"].is_null()), table.filter(table["content"].is_valid())
+    sizes = sent["n"].to_pylist()
+    return (
+        _unpacked(sent["content"].to_pylist(), sizes, width),
+        _unpacked_refs(sent["refs"].to_pylist(), sizes),
+        _unpacked_refs(decided["refs"].to_pylist(), decided["n"].to_pylist()),
+    )
 
+
+def _spans_table(spans: np.ndarray) -> pa.Table:
+    return pa.table({"id": spans[0], "crc": spans[1], "span": spans[2] << 32 | spans[3]})
+
+
+def start_and_end(span: int) -> tuple[int, int]:
+    return span >> 32, span & 0xFFFFFFFF
+
+
+def in_several_documents(values: np.ndarray, docs: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which ``values`` stand in more than one document, and one row of each of these.
+
+    A row that is ``known`` tells so for its value.
+    """
+    order = np.argsort(values, kind="stable")
+    several, one = np.zeros(len(values), bool), np.zeros(len(values), bool)
+    if len(values):
+        starts = np.flatnonzero(np.concatenate([[True], np.diff(values[order]) != 0]))
+        group = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(values)))
+        of = docs[order]
+        found = np.minimum.reduceat(of, starts) < np.maximum.reduceat(of, starts)
+        found |= np.logical_or.reduceat(known[order], starts)
+        several[order] = found[group]
+        one[order[starts[found]]] = True
+    return several, one
+
+
+def _send_digests(buckets: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lot in pieces_of(batches):
-            rows, refs, starts = records_of(lot)
-            later = later_than_first(*multikey_sort(rows), refs[0])
-            out = []
-            decided = merged(refs[:, later])
-            if decided.shape[1]:
-                out.append((int(decided[0, 0] % (len(bounds) + 1)), decided.shape[1], None, _packed(decided.T)))
-            bucket = np.searchsorted(bounds, starts, side="right")
-            bucket[later] = -1
-            order = np.argsort(bucket, kind="stable")
-            cuts = np.searchsorted(bucket[order], np.arange(len(bounds) + 2))
-            for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
-                if a < b:
-                    of = order[a:b]
-                    out.append((i, int(b - a), _packed(rows[of]), _packed(refs[:, of].T)))
-            columns = zip(*out, strict=True) if out else [[]] * 4
-            kinds = [pa.int64(), pa.int64(), pa.binary(), pa.binary()]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(list(c), k) for c, k in zip(columns, kinds, strict=True)],
-                names=["bucket", "n", "records", "refs"],
-            )
+            data, _, anchors, refs = anchored(lot)
+            values = digests(data, anchors)
+            several, one = in_several_documents(values, refs[0], np.zeros(len(values), bool))
+            sent = np.flatnonzero(~several | one)
+            short = (values[sent] // np.uint64(buckets)).view(np.uint8).reshape(-1, 8)[:, :DIGEST]
+            # One row stands for what several documents of the lot hold; a negative checksum marks it.
+            told = refs[:, sent]
+            told[1, one[sent]] = -1
+            bucket = (values[sent] % np.uint64(buckets)).astype(np.int64)
+            yield _dealt(bucket, short, told, merged(refs[:, several]), buckets)
 
     return run
 
 
-def shared_sides(rows: np.ndarray, distinct: np.ndarray) -> np.ndarray:
-    """Rows that agree with another distinct row in the anchor and ``SIDE - ANCHOR`` bytes on one side of it."""
-    flat = rows.reshape(-1)
-    length, anchor = rows[:, LONGEST].astype(np.int64), rows[:, LONGEST + 1].astype(np.int64)
-    shared = np.zeros(len(rows), bool)
-    for offset in (anchor, anchor + ANCHOR - SIDE):
-        fits = np.flatnonzero((offset >= 0) & (offset + SIDE <= length))
-        at = fits * WIDTH + offset[fits]
-        digest = np.zeros(len(fits), np.uint64)
-        for step in (0, 8, 16, SIDE - 8):
-            digest = (digest ^ words_at(flat, at + step)) * np.uint64(0x9E3779B97F4A7C15)
-            digest ^= digest >> np.uint64(31)
-        values, counts = np.unique(digest[distinct[fits]], return_counts=True)
-        shared[fits] |= np.isin(digest, values[counts > 1])
-    return shared
+def _compare_digests(table: pa.Table) -> pa.Table:
+    short, refs, decided = _received(table, DIGEST)
+    values = np.zeros((len(short), 8), np.uint8)
+    values[:, :DIGEST] = short
+    several, _ = in_several_documents(values.view(np.uint64)[:, 0], refs[0], refs[1] < 0)
+    several &= refs[1] >= 0
+    return _spans_table(merged(np.concatenate([decided, refs[:, several]], axis=1)))
+
+
+def _send_records(bounds: np.ndarray):
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lot in pieces_of(batches):
+            rows, refs, starts = records_of(lot)
+            later = later_than_first(*multikey_sort(rows), refs[0])
+            bucket = np.searchsorted(bounds, starts[~later], side="right")
+            yield _dealt(bucket, rows[~later], refs[:, ~later], merged(refs[:, later]), len(bounds) + 1)
+
+    return run
 
 
 def spans_in_bucket(rows: np.ndarray, refs: np.ndarray) -> np.ndarray:
@@ -242,7 +343,9 @@ def spans_in_bucket(rows: np.ndarray, refs: np.ndarray) -> np.ndarray:
     distinct = np.zeros(len(rows), bool)
     distinct[order[np.flatnonzero(np.diff(group, prepend=-1))]] = True
     found = [refs[:, later]]
-    left = np.flatnonzero(~later & shared_sides(rows, distinct))
+    values = digests(rows.reshape(-1), np.arange(len(rows)) * WIDTH + rows[:, LONGEST + 1])
+    met, counts = np.unique(values[distinct], return_counts=True)
+    left = np.flatnonzero(~later & np.isin(values, met[counts > 1]))
     # Equal strings have equal anchors: lots of whole anchors are compared by themselves.
     starts = words_at(rows.reshape(-1), left * WIDTH + rows[left, LONGEST + 1])
     left = left[np.argsort(starts, kind="stable")]
@@ -263,28 +366,22 @@ def spans_in_bucket(rows: np.ndarray, refs: np.ndarray) -> np.ndarray:
     return merged(np.concatenate(found, axis=1))
 
 
-def _compare_bucket(table: pa.Table) -> pa.Table:
-    decided = [r for r in table.to_pylist() if r["records"] is None]
-    sent = table.filter(table["records"].is_valid())
-    sizes = sent["n"].to_pylist()
-    rows = _unpacked(sent["records"].to_pylist(), sizes, WIDTH, np.uint8)
-    refs = np.ascontiguousarray(_unpacked(sent["refs"].to_pylist(), sizes, 4, np.int64).T)
-    known = _unpacked([r["refs"] for r in decided], [r["n"] for r in decided], 4, np.int64).T
-    spans = merged(np.concatenate([known, spans_in_bucket(rows, refs)], axis=1))
-    return pa.table(dict(zip(["doc_id", "crc", "start", "end"], spans, strict=True)))
+def _compare_records(table: pa.Table) -> pa.Table:
+    rows, refs, decided = _received(table, WIDTH)
+    return _spans_table(merged(np.concatenate([decided, spans_in_bucket(rows, refs)], axis=1)))
 
 
-def shared_spans(docs: DataFrame) -> DataFrame:
-    """(doc_id, crc, start, end): spans to remove, which may overlap; ``crc`` is the checksum of the text.
+def _by_document(spans: DataFrame, name: str) -> DataFrame:
+    return spans.groupBy("id", "crc").agg(F.sort_array(F.collect_list("span")).alias(name))
 
-    A null ``doc_id`` is given as the largest number.
-    """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
-    sent = docs.mapInArrow(
-        _send_records(splitters(docs, chars)), "bucket long, n long, records binary, refs binary"
-    )
-    return sent.groupBy("bucket").applyInArrow(_compare_bucket, SPANS)
+
+def shared_spans(keyed: DataFrame) -> DataFrame:
+    """(id, crc, spans): for each text of ``keyed`` (id, crc, text) the spans to remove, in order; they may overlap."""
+    chars = keyed.agg(F.sum(F.length("text"))).first()[0] or 0
+    counted = keyed.select("id", "crc", "text").mapInArrow(_send_digests(max(1, -(-chars // DIGEST_CHARS))), SENT)
+    zones = _by_document(counted.groupBy("bucket").applyInArrow(_compare_digests, SPANS), "zones")
+    sent = keyed.join(zones, ["id", "crc"]).mapInArrow(_send_records(splitters(keyed, chars)), SENT)
+    return _by_document(sent.groupBy("bucket").applyInArrow(_compare_records, SPANS), "spans")
 
 
 def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -292,15 +389,12 @@ def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = []
         for text, spans in zip(batch.column("text"), batch.column("spans"), strict=True):
             data = (text.as_py() or "").encode("utf-8", "replace")
-            kept, at, removed, runs = [], 0, 0, 0
-            for span in spans.as_py() or ():
-                start, end = max(span["start"], at), span["end"]
-                if end > at:
-                    runs += start > at or not runs
-                    kept.append(data[at:start])
-                    removed += end - start
-                    at = end
-            out.append((len(data), removed, runs, b"".join([*kept, data[at:]])))
+            runs = joined(map(start_and_end, spans.as_py() or ()))
+            kept, at = [], 0
+            for start, end in runs:
+                kept.append(data[at:start])
+                at = end
+            out.append((len(data), sum(b - a for a, b in runs), len(runs), b"".join([*kept, data[at:]])))
         columns = zip(*out, strict=True) if out else [[]] * 4
         kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
         yield pa.RecordBatch.from_arrays(
@@ -317,15 +411,13 @@ def remove_shared_strings(docs: DataFrame) -> DataFrame:
     on the texts as given.  Null texts count as empty; rows without an id come after all
     others; repeated rows with one id do not remove each other; an empty table stays empty.
     """
-    spans = shared_spans(docs).groupBy("doc_id", "crc")
-    spans = spans.agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
     keyed = docs.select(
         "doc_id",
         "text",
         F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"),
         F.crc32(F.coalesce("text", F.lit(""))).alias("crc"),
     )
-    joined = keyed.join(spans.withColumnRenamed("doc_id", "id"), ["id", "crc"], "left").select("doc_id", "text", "spans")
+    joined = keyed.join(shared_spans(keyed), ["id", "crc"], "left")
     kind = docs.select("doc_id").schema[0].dataType.simpleString()
     return joined.mapInArrow(_cut, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
 
