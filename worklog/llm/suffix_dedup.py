@@ -136,10 +136,14 @@ def anchored(pieces: list[tuple[int, int, int, bytes]]) -> tuple[np.ndarray, np.
         value[:-step] |= value[step:] << np.uint64(8 * step)
     mixed = np.zeros(n, np.uint64)
     for step in range(0, ANCHOR, 8):
-        mixed = (mixed ^ value[step : n + step]) * np.uint64(0xD6E8FEB86659FD93)
+        mixed ^= value[step : n + step]
+        mixed *= np.uint64(0xD6E8FEB86659FD93)
         mixed ^= mixed >> np.uint64(29)
+    del value
     # The order in the upper half, the place in the lower one: the smallest number is the first of equal anchors.
-    least = mixed & np.uint64(0xFFFFFFFF00000000) | np.arange(n, dtype=np.uint64)
+    least = mixed
+    least &= np.uint64(0xFFFFFFFF00000000)
+    least |= np.arange(n, dtype=np.uint64)
     width = 1
     while width < PLACES:
         step = min(width, PLACES - width)
