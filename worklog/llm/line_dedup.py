@@ -133,6 +133,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     are one document and lose the same chunks.  Null texts stay null, and texts of one
     line stay as they are; an empty table stays empty.
     """
+    # Both joins below take all of ``keyed``, so that Spark shuffles the texts once.
     keyed = docs.select(row_key().alias("key"), F.struct("*").alias("row"))
     chunks = docs.select(row_key().alias("key"), "text").mapInArrow(
         _chunk_rows, "key binary, start long, end long, hash long"
@@ -141,11 +142,11 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     repeated = chunks.groupBy("hash").count().where("count > 1").select("hash")
     candidates = chunks.join(repeated, "hash", "left_semi").groupBy("key")
     candidates = candidates.agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    candidates = materialized(candidates, "line-candidates")
     kinds = docs.select("doc_id").schema[0].dataType.simpleString()
     texts = keyed.join(candidates, "key").mapInArrow(
         _texts_of_chunks, f"key binary, doc_id {kinds}, start long, end long, chunk string"
     )
-    texts = materialized(texts, "line-chunk-texts")
     place = F.struct(F.col("doc_id").isNull(), "doc_id", "key", "start")
     first = texts.groupBy("chunk").agg(F.min(place).alias("first"))
     later = texts.join(first, "chunk").where(place != F.col("first")).groupBy("key")
