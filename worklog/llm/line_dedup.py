@@ -3,8 +3,8 @@
 Each text is cut into chunks of consecutive lines.  Where a chunk ends is decided by
 a rolling hash over the hashes of the last lines, so the cuts inside a repeated
 passage are the same wherever it stands, whatever comes before it.  Chunks are
-counted by their hash; those that repeat are compared byte by byte, and all
-occurrences but the first are removed.
+counted by their digest; the texts of those that repeat are compared byte by byte, and
+all occurrences but the first are removed.
 
 Long lines are cut at the ends of sentences first, as many texts keep a paragraph on
 one line.
@@ -60,8 +60,8 @@ def chunk_ends(lines: list[str]) -> list[int]:
     return [*ends, len(lines)] if lines else []
 
 
-def chunks_of(text: str) -> list[tuple[int, int, int]]:
-    """(start, end, hash) of the chunks with two lines or more; places count characters."""
+def chunks_of(text: str) -> list[tuple[int, int, bytes]]:
+    """(start, end, digest) of the chunks with two lines or more; places count characters."""
     lines = lines_of(text)
     places = [0]
     for line in lines:
@@ -70,36 +70,38 @@ def chunks_of(text: str) -> list[tuple[int, int, int]]:
     for end in chunk_ends(lines):
         if end - first >= 2:
             chunk = text[places[first] : places[end]].rstrip("\n ")
-            digest = xxhash.xxh64_intdigest(chunk.encode("utf-8", "replace"))
-            out.append((places[first], places[first] + len(chunk), digest - (1 << 63)))
+            digest = xxhash.xxh3_128_digest(chunk.encode("utf-8", "replace"))
+            out.append((places[first], places[first] + len(chunk), digest))
         first = end
     return out
 
 
 def _chunk_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [chunks_of(text.as_py() or "") for text in batch.column(1)]
+        found = [chunks_of(text.as_py() or "") for text in batch.column("text")]
         row = pa.array([i for i, chunks in enumerate(found) for _ in chunks], pa.int64())
-        of = lambda i: pa.array([c[i] for chunks in found for c in chunks], pa.int64())
-        yield pa.RecordBatch.from_arrays([batch.column(0).take(row), of(0), of(1), of(2)], ["key", "start", "end", "hash"])
+        of = lambda i, kind: pa.array([c[i] for chunks in found for c in chunks], kind)
+        yield pa.RecordBatch.from_arrays(
+            [
+                batch.column("key").take(row),
+                batch.column("doc_id").take(row),
+                of(0, pa.int64()),
+                of(1, pa.int64()),
+                of(2, pa.binary()),
+            ],
+            names=["key", "doc_id", "start", "end", "digest"],
+        )
 
 
 def _texts_of_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The text of each chunk in ``spans``."""
+    """The digest and the text of each chunk in ``spans``."""
     for batch in batches:
-        row = batch.column("row")
-        texts, ids = row.field("text").to_pylist(), row.field("doc_id")
-        spans = [[(s["start"], s["end"]) for s in of_row] for of_row in batch.column("spans").to_pylist()]
-        at = pa.array([i for i, of_row in enumerate(spans) for _ in of_row], pa.int64())
+        texts = batch.column("row").field("text").to_pylist()
+        spans = batch.column("spans").to_pylist()
+        found = {(s["digest"], t[s["start"] : s["end"]]) for t, of_row in zip(texts, spans, strict=True) for s in of_row}
         yield pa.RecordBatch.from_arrays(
-            [
-                batch.column("key").take(at),
-                ids.take(at),
-                pa.array([s[0] for of_row in spans for s in of_row], pa.int64()),
-                pa.array([s[1] for of_row in spans for s in of_row], pa.int64()),
-                pa.array([texts[i][a:b] for i, of_row in enumerate(spans) for a, b in of_row], pa.string()),
-            ],
-            names=["key", "doc_id", "start", "end", "chunk"],
+            [pa.array([d for d, _ in found], pa.binary()), pa.array([c for _, c in found], pa.string())],
+            names=["digest", "chunk"],
         )
 
 
@@ -130,26 +132,26 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
 
     The first occurrence stays: that in the document with the smallest ``doc_id`` (rows
     without one come last), then at the smallest place.  Rows with the same id and text
-    are one document and lose the same chunks.  Null texts stay null, and texts of one
+    are one document and lose the same chunks.  Should two different chunks share a
+    128-bit digest, the comparison finds them and both stay everywhere.  Null texts stay null, and texts of one
     line stay as they are; an empty table stays empty.
     """
-    # Both joins below take all of ``keyed``, so that Spark shuffles the texts once.
-    keyed = docs.select(row_key().alias("key"), F.struct("*").alias("row"))
-    chunks = docs.select(row_key().alias("key"), "text").mapInArrow(
-        _chunk_rows, "key binary, start long, end long, hash long"
-    )
+    chunks = docs.select(row_key().alias("key"), "doc_id", "text")
+    kinds = chunks.schema["doc_id"].dataType.simpleString()
+    chunks = chunks.mapInArrow(_chunk_rows, f"key binary, doc_id {kinds}, start long, end long, digest binary")
     chunks = materialized(chunks, "line-chunks")
-    repeated = chunks.groupBy("hash").count().where("count > 1").select("hash")
-    candidates = chunks.join(repeated, "hash", "left_semi").groupBy("key")
-    candidates = candidates.agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
-    candidates = materialized(candidates, "line-candidates")
-    kinds = docs.select("doc_id").schema[0].dataType.simpleString()
-    texts = keyed.join(candidates, "key").mapInArrow(
-        _texts_of_chunks, f"key binary, doc_id {kinds}, start long, end long, chunk string"
-    )
+    repeated = chunks.groupBy("digest").count().where("count > 1").select("digest")
+    repeats = materialized(chunks.join(repeated, "digest", "left_semi"), "line-repeats")
+
+    # Both joins with ``keyed`` take all of it, so that Spark shuffles the texts once.
+    keyed = docs.select(row_key().alias("key"), F.struct("*").alias("row"))
+    spans = repeats.groupBy("key").agg(F.collect_set(F.struct("start", "end", "digest")).alias("spans"))
+    texts = keyed.join(spans, "key").mapInArrow(_texts_of_chunks, "digest binary, chunk string")
+    equal = texts.distinct().groupBy("digest").count().where("count = 1").select("digest")
+
     place = F.struct(F.col("doc_id").isNull(), "doc_id", "key", "start")
-    first = texts.groupBy("chunk").agg(F.min(place).alias("first"))
-    later = texts.join(first, "chunk").where(place != F.col("first")).groupBy("key")
+    first = repeats.groupBy("digest").agg(F.min(place).alias("first")).join(equal, "digest")
+    later = repeats.join(first, "digest").where(place != F.col("first")).groupBy("key")
     later = later.agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
     return keyed.join(later, "key", "left").mapInArrow(
         _without_spans, f"row {keyed.schema['row'].dataType.simpleString()}, kept string, n_removed long"
