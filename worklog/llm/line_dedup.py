@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from worklog.llm.documents import materialized, read_table, row_key
+from worklog.llm.documents import materialized, read_table
 
 #: Lines longer than this many characters are cut at the ends of sentences.
 LONG_LINE = 160
@@ -84,12 +84,11 @@ def _chunk_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column("key").take(row),
-                batch.column("doc_id").take(row),
                 of(0, pa.int64()),
                 of(1, pa.int64()),
                 of(2, pa.binary()),
             ],
-            names=["key", "doc_id", "start", "end", "digest"],
+            names=["key", "start", "end", "digest"],
         )
 
 
@@ -136,20 +135,23 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     128-bit digest, the comparison finds them and both stay everywhere.  Null texts stay null, and texts of one
     line stay as they are; an empty table stays empty.
     """
-    chunks = docs.select(row_key().alias("key"), "doc_id", "text")
-    kinds = chunks.schema["doc_id"].dataType.simpleString()
-    chunks = chunks.mapInArrow(_chunk_rows, f"key binary, doc_id {kinds}, start long, end long, digest binary")
+    # Most of what is shuffled besides the texts are rows for chunks, so their key is short: the
+    # hash only tells apart rows that share an id or have none.
+    key = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key")
+    chunks = docs.select(key, "text")
+    kind = chunks.schema["key"].dataType.simpleString()
+    chunks = chunks.mapInArrow(_chunk_rows, f"key {kind}, start long, end long, digest binary")
     chunks = materialized(chunks, "line-chunks")
     repeated = chunks.groupBy("digest").count().where("count > 1").select("digest")
     repeats = materialized(chunks.join(repeated, "digest", "left_semi"), "line-repeats")
 
     # Both joins with ``keyed`` take all of it, so that Spark shuffles the texts once.
-    keyed = docs.select(row_key().alias("key"), F.struct("*").alias("row"))
+    keyed = docs.select(key, F.struct("*").alias("row"))
     spans = repeats.groupBy("key").agg(F.collect_set(F.struct("start", "end", "digest")).alias("spans"))
     texts = keyed.join(spans, "key").mapInArrow(_texts_of_chunks, "digest binary, chunk string")
     equal = texts.distinct().groupBy("digest").count().where("count = 1").select("digest")
 
-    place = F.struct(F.col("doc_id").isNull(), "doc_id", "key", "start")
+    place = F.struct(F.col("key.doc_id").isNull(), "key", "start")
     first = repeats.groupBy("digest").agg(F.min(place).alias("first")).join(equal, "digest")
     later = repeats.join(first, "digest").where(place != F.col("first")).groupBy("key")
     later = later.agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
