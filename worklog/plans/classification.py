@@ -125,12 +125,12 @@ def rule_usage_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unmapped_tag_counts_job(spark: SparkSession, root: str) -> DataFrame:
-    """The 50 most frequent normalized tags that match no active rule."""
+    """The 50 most frequent normalized tags that no active rule maps to a project."""
     use_utc(spark)
     joined = cl.match_rules(tags_of(spark, root), active(spark, root), "left")
-    unmatched = joined.groupBy("title_id", "tag_pos", "tag").agg(F.count("rule_id").alias("_m")).where(
-        F.col("_m") == 0
-    )
+    # A rule without a project, such as a catch-all mask, maps nothing.
+    maps = F.count(F.when(F.col("rule_project") != "", 1))
+    unmatched = joined.groupBy("title_id", "tag_pos", "tag").agg(maps.alias("_m")).where(F.col("_m") == 0)
     norm = unmatched.select("title_id", F.lower(F.trim(F.col("tag"))).alias("tag")).where(F.col("tag") != "")
     counts = norm.groupBy("tag").agg(F.countDistinct("title_id").alias("titles"))
     top = counts.orderBy(F.desc("titles"), F.asc("tag")).limit(TOP_UNMAPPED_TAGS)

@@ -206,18 +206,23 @@ def journal_week_calendar_job(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def missing_journal_days_job(spark: SparkSession, root: str) -> DataFrame:
-    """Workdays without a usable journal inside each author's journal period."""
-    use_utc(spark)
-    files = journal_files(spark, root)
+def missing_workdays(files: DataFrame) -> DataFrame:
+    """(author, missing_date): workdays without a usable journal inside each author's journal period."""
     journals = js.journal_rows(files).select("author", "journal_date").distinct()
     period = journals.groupBy("author").agg(F.min("journal_date").alias("_lo"), F.max("journal_date").alias("_hi"))
     days = period.select("author", F.explode(F.sequence("_lo", "_hi")).alias("missing_date"))
     # dayofweek: 1 is Sunday, 7 is Saturday.
     workdays = days.where(F.dayofweek("missing_date").between(2, 6))
-    missing = workdays.join(
+    return workdays.join(
         journals.withColumnRenamed("journal_date", "missing_date"), ["author", "missing_date"], "left_anti"
     )
+
+
+def missing_journal_days_job(spark: SparkSession, root: str) -> DataFrame:
+    """Workdays without a usable journal, and whether another file carries the day's date."""
+    use_utc(spark)
+    files = journal_files(spark, root)
+    missing = missing_workdays(files)
     other = files.select("author", F.substring("file_name", 1, 8).alias("_prefix")).distinct()
     out = missing.withColumn("_prefix", F.date_format("missing_date", "yyyyMMdd")).join(
         other.withColumn("_other", F.lit(True)), ["author", "_prefix"], "left"
