@@ -43,11 +43,12 @@ def numbered_lines(body: str | Column = "body") -> Column:
     return F.transform(line_array(body), lambda l, i: F.struct((i + 1).alias("line_no"), l.alias("line")))
 
 
-def _is_token(line: Column) -> Column:
+def is_token(line: Column) -> Column:
     return line.rlike(HEADING_PATTERN) | line.rlike(TIME_PATTERN) | line.rlike(PROJECT_PATTERN)
 
 
-def _token(x: Column, j: Column) -> Column:
+def token(x: Column, j: Column) -> Column:
+    """A token's parts, from a line's struct (line_no, line) and its place among the tokens, from 0."""
     line = x["line"]
     is_heading = line.rlike(HEADING_PATTERN)
     text = F.when(is_heading, F.regexp_replace(line, r"^#+ ", "")).otherwise(line)
@@ -66,8 +67,8 @@ def _token(x: Column, j: Column) -> Column:
 
 def token_array(body: str | Column = "body") -> Column:
     """array<struct<seq, line_no, kind, text, key, value>> of a journal's tokens, in line order."""
-    kept = F.filter(numbered_lines(body), lambda x: _is_token(x["line"]))
-    return F.transform(kept, _token)
+    kept = F.filter(numbered_lines(body), lambda x: is_token(x["line"]))
+    return F.transform(kept, token)
 
 
 def entry_array(tokens: Column) -> Column:

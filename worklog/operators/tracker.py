@@ -130,41 +130,55 @@ def reminder_notes(notes: DataFrame) -> DataFrame:
     return notes.where(F.col("note_type") == REMINDER_TYPE)
 
 
-def reminder_recipients(notes: DataFrame, users: DataFrame, username: str | None = None) -> DataFrame:
-    """One row per (reminder note, addressed existing user).
-
-    The recipient list is exploded and equi-joined on the id written as text,
-    instead of testing every user against every reminder with LIKE.  A user
-    listed twice in one reminder gives one row; repeated note rows give one row.
-    """
-    rem = reminder_notes(notes).select(
+def addressed_reminders(notes: DataFrame) -> DataFrame:
+    """One row per reminder note and id in its recipient list, with the id as text in ``recipient``."""
+    recipients = F.array_distinct(F.regexp_extract_all(F.col("note_attr"), F.lit(RECIPIENT_PATTERN), 1))
+    return reminder_notes(notes).select(
         F.col("id").alias("note_id"),
         "bug_id",
         "reporter_id",
         "bugnote_text_id",
         "date_submitted",
-        F.explode(F.array_distinct(F.regexp_extract_all(F.col("note_attr"), F.lit(RECIPIENT_PATTERN), 1))).alias(
-            "_rcpt"
-        ),
+        F.explode(recipients).alias("recipient"),
     )
+
+
+def with_recipient(reminders: DataFrame, users: DataFrame, username: str | None = None) -> DataFrame:
+    """The user behind each ``recipient``; ids without a user drop out."""
     u = users.select(
-        F.col("id").alias("user_id"), F.col("id").cast("string").alias("_rcpt"), F.col("username")
+        F.col("id").alias("user_id"), F.col("id").cast("string").alias("recipient"), F.col("username")
     )
     if username is not None:
         u = u.where(normalized_name("username") == normalized_name(F.lit(username)))
-    out = rem.join(u, "_rcpt", "inner").drop("_rcpt")
-    return out.dropDuplicates(["note_id", "user_id"])
+    return reminders.join(u, "recipient", "inner").drop("recipient")
+
+
+def reminder_recipients(notes: DataFrame, users: DataFrame, username: str | None = None) -> DataFrame:
+    """One row per (reminder note, addressed existing user).
+
+    The recipient list is exploded and equi-joined on the id written as text,
+    instead of testing every user against every reminder with LIKE.  A user
+    listed twice in one reminder gives one row; repeated note rows give one row.
+    """
+    return with_recipient(addressed_reminders(notes), users, username).dropDuplicates(["note_id", "user_id"])
 
 
 def newest_reminder_per_pair(notes: DataFrame, users: DataFrame, username: str | None = None) -> DataFrame:
     """Per (addressed user, issue): the newest reminder (time, then note id), of one user if named.
 
     Columns: user_id, bug_id, note_epoch, note_id, reporter_id, bugnote_text_id.
+    """
+    rcpt = reminder_recipients(notes, users, username)
+    return newest_reminder(rcpt, "user_id").select("user_id", "bug_id", "_m.*")
+
+
+def newest_reminder(reminders: DataFrame, recipient: str) -> DataFrame:
+    """Per (``recipient``, issue): the newest reminder as the struct ``_m``.
+
     A ``max`` aggregation: repeated or re-delivered rows do not change it, and
     results over parts of the notes merge by taking the max again.
     """
-    rcpt = reminder_recipients(notes, users, username)
-    newest = rcpt.groupBy("user_id", "bug_id").agg(
+    return reminders.groupBy(recipient, "bug_id").agg(
         F.max(
             F.struct(
                 F.col("date_submitted").alias("note_epoch"),
@@ -174,7 +188,6 @@ def newest_reminder_per_pair(notes: DataFrame, users: DataFrame, username: str |
             )
         ).alias("_m")
     )
-    return newest.select("user_id", "bug_id", "_m.*")
 
 
 def last_note_by_writer(notes: DataFrame) -> DataFrame:

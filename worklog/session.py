@@ -25,7 +25,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     The cluster's setting wins.  Only when it is unset (a local session) is a
-    folder under the SQL warehouse taken and registered as the checkpoint dir.
+    folder under the SQL warehouse taken and registered as the checkpoint dir;
+    a cluster whose warehouse is a local path has no folder that its machines share.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -34,6 +35,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if not sc.master.startswith("local") and warehouse.startswith(("file:", "/")):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         configured = warehouse.rstrip("/") + "/" + WORK_SUBDIR
     sc.setCheckpointDir(configured)
     # setCheckpointDir appends a per-application folder; use what it chose.

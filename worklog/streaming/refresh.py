@@ -37,10 +37,13 @@ def _merge_state(
     The state holds one row per key with the max of ``value`` (a struct or a
     number); max is idempotent, so repeated and re-delivered notes leave it
     unchanged.  Version ``batch_id`` is written from version ``batch_id - 1``,
-    so a replayed batch rewrites its own version from the same inputs.
+    so a replayed batch rewrites its own version from the same inputs.  A missing
+    version is an error: going on without it would lose all earlier notes.
     """
-    previous = bt.read_store(spark, f"{path}/{bt.BATCH_COLUMN}={batch_id - 1}") if batch_id > 0 else None
-    merged = part if previous is None else part.unionByName(previous.select(*part.columns))
+    merged = part
+    if batch_id > 0:
+        previous = spark.read.parquet(f"{path}/{bt.BATCH_COLUMN}={batch_id - 1}")
+        merged = part.unionByName(previous.select(*part.columns))
     state = merged.groupBy(*key).agg(F.max(value).alias(value))
     state.write.mode("overwrite").parquet(f"{path}/{bt.BATCH_COLUMN}={batch_id}")
     return spark.read.parquet(f"{path}/{bt.BATCH_COLUMN}={batch_id}")
@@ -58,7 +61,7 @@ def refresh_worklists(
 
     Each note batch is stored under its batch id.  The worklists need three
     per-key maxima over all notes: the newest note per issue, the newest
-    reminder per (user, issue) and the latest note per (issue, writer).  These
+    reminder per (recipient, issue) and the latest note per (issue, writer).  These
     are kept as state tables merged batch by batch, so a refresh reads state
     the size of the issue and pair counts, never the whole note history.
     """
@@ -84,12 +87,12 @@ def refresh_worklists(
             F.col("m.note_type").alias("note_type"),
             F.col("m.date_submitted").alias("date_submitted"),
         )
-        reminders = tr.newest_reminder_per_pair(batch, tracker.users).select(
-            "user_id", "bug_id", F.struct("note_epoch", "note_id", "reporter_id", "bugnote_text_id").alias("m")
-        )
+        # Kept by the recipient's id; users are looked up at each refresh, as they may be added later.
+        reminders = tr.newest_reminder(tr.addressed_reminders(batch), "recipient")
         reminders = _merge_state(
-            spark, f"{state}/newest_reminder", batch_id, reminders, ["user_id", "bug_id"], "m"
-        ).select("user_id", "bug_id", "m.*")
+            spark, f"{state}/newest_reminder", batch_id, reminders, ["recipient", "bug_id"], "_m"
+        )
+        reminders = tr.with_recipient(reminders, tracker.users).select("user_id", "bug_id", "_m.*")
         last = _merge_state(
             spark, f"{state}/last_note", batch_id, tr.last_note_by_writer(batch), ["bug_id", "user_id"], "last_note_epoch"
         )
