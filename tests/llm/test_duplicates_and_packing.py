@@ -134,15 +134,26 @@ def test_components_of_a_long_chain(spark):
     assert {r["component"] for r in simhash.components(links).collect()} == {0}
 
 
-def without_repeated_chunks(rows):
-    """The text of every row after removing each chunk that stands in an earlier place, in order of ids and places."""
-    seen, out = set(), {}
+def without_repeated_runs(rows):
+    """The text of every row after removing each run of lines that stands in an earlier place, in order of ids and places."""
+    seen, out = {}, {}
     for doc_id, text, *_ in sorted(set(rows)):
-        spans = []
-        for start, end, _ in line_dedup.chunks_of(text or ""):
-            if text[start:end] in seen:
-                spans.append((start, end))
-            seen.add(text[start:end])
+        lines = line_dedup.lines_of(text or "")
+        places = [sum(map(len, lines[:i])) for i in range(len(lines) + 1)]
+        runs = {(start, end) for start, end, *_ in line_dedup.runs_of(text or "")}
+        for i in range(len(lines)):
+            for j in range(i + 2, len(lines) + 1):
+                sizes = [len(line.strip()) for line in lines[i:j]]
+                if sizes[0] and sizes[-1] and sum(sizes) >= 60:
+                    runs.add((places[i], places[i] + len(text[places[i] : places[j]].rstrip("\n "))))
+        spans, stretch = [], {}
+        for a, b in sorted(runs):
+            start, stop = stretch.get(text[a:b], (a, a))
+            start = start if a < stop else a  # equal runs that overlap are one stretch
+            stretch[text[a:b]] = (start, b)
+            if seen.setdefault(text[a:b], (doc_id, start)) != (doc_id, start):
+                spans.append((a, b))
+        spans = line_dedup.joined(spans)
         out[doc_id] = (line_dedup.cut_out(text, spans) if spans else text, len(spans))
     return Counter((r[0], *out[r[0]]) for r in rows)
 
@@ -155,14 +166,32 @@ def test_repeated_lines_stay_once(spark):
         for i in range(6)
     ]
     rows += [(50, "", "", "", 0), (52, "one line", "", "", 0), rows[2]]
+    again = [passage[0]] * 4 + passage[3:5]
+    rows += [(60 + i, "\n".join([*again, sentence(rng, 9), *again[i:]]), "", "", 0) for i in range(3)]
     rows += [(100 + r[0], r[1] or "", "", "", 0) for r in documents(4, 50)]
     docs = spark.createDataFrame(rows, SCHEMA).withColumn("kept", F.lit("clash")).repartition(3)
     got = line_dedup.remove_repeated_lines(docs).select("row.doc_id", "kept", "n_removed")
-    assert Counter(map(tuple, got.collect())) == without_repeated_chunks(rows)
+    assert Counter(map(tuple, got.collect())) == without_repeated_runs(rows)
     for r in got.where("doc_id BETWEEN 1 AND 5").collect():
         assert sum(line in r["kept"] for line in passage) <= 8
 
 
+def test_short_passages_go_whole_from_any_surroundings(spark):
+    rng = random.Random(31)
+    rows, passages = [], []
+    for i in range(40):
+        words = rng.randint(50, 90)
+        n = rng.randint(3, 7)
+        passages.append([sentence(rng, words // n + (k < words % n)) for k in range(n)])
+        for copy in range(2):
+            around = [[sentence(rng, rng.randint(5, 20)) for _ in range(rng.randint(0, 9))] for _ in range(2)]
+            rows.append((2 * i + copy, "\n".join([*around[0], *passages[i], *around[1]]), "", "", 0))
+    kept = {r["row"]["doc_id"]: r["kept"] for r in line_dedup.remove_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    for i, passage in enumerate(passages):
+        assert kept[2 * i] == rows[2 * i][1]
+        assert not any(line in kept[2 * i + 1].split("\n") for line in passage)
+
+
 def test_null_texts_stay_null(spark):
     docs = spark.createDataFrame([(1, None, None, None, None), (None, None, None, None, None)], SCHEMA)
     assert [r["text"] for r in line_dedup.without_repeated_lines(docs).collect()] == [None, None]

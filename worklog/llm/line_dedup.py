@@ -1,10 +1,13 @@
 """Removes runs of lines that occur in several places of a corpus.
 
-Each text is cut into chunks of consecutive lines.  Where a chunk ends is decided by
-a rolling hash over the hashes of the last lines, so the cuts inside a repeated
-passage are the same wherever it stands, whatever comes before it.  Chunks are
-counted by their digest; the texts of those that repeat are compared byte by byte, and
-all occurrences but the first are removed.
+Every shortest run of two lines or more with ``RUN_CHARS`` characters is looked up by
+its digest.  Neighbouring runs overlap, so those found grow together to the whole
+repeated passage, whatever stands around it.  The texts of runs with equal digests are
+compared byte by byte, and all occurrences but the first are removed.
+
+Shorter runs are chunks of consecutive lines.  Where a chunk ends is decided by a
+rolling hash over the hashes of the last lines, so that such lines go only where the
+cuts around them agree, and everyday pairs of very short lines mostly stay.
 
 Long lines are cut at the ends of sentences first, as many texts keep a paragraph on
 one line.
@@ -17,13 +20,15 @@ from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from worklog.llm.documents import materialized, read_table
 
 #: Lines longer than this many characters are cut at the ends of sentences.
 LONG_LINE = 160
+#: Characters, without the white space around lines, from which on every repeated run of lines is found.
+RUN_CHARS = 60
 #: Lines in the rolling hash.
 WINDOW_LINES = 2
 
@@ -60,50 +65,100 @@ def chunk_ends(lines: list[str]) -> list[int]:
     return [*ends, len(lines)] if lines else []
 
 
-def chunks_of(text: str) -> list[tuple[int, int, bytes]]:
-    """(start, end, digest) of the chunks with two lines or more; places count characters."""
+def shortest_runs(sizes: list[int]) -> list[tuple[int, int]]:
+    """(first, last) of the runs of two lines or more with ``RUN_CHARS`` characters that hold no shorter one at an end.
+
+    They are the shortest run from each line on and the shortest one up to each line.
+    Together they cover every longer run, without reaching beyond it.
+    """
+    out, first, total = [], 0, 0
+    for last, size in enumerate(sizes):
+        total += size
+        if last - first < 1 or total < RUN_CHARS:
+            continue
+        before = len(out)
+        if not out:
+            out.append((first, last))
+        while last - first > 1 and total - sizes[first] >= RUN_CHARS:
+            total -= sizes[first]
+            first += 1
+            out.append((first, last))
+        if len(out) == before:
+            out.append((first, last))
+    return out
+
+
+def runs_of(text: str) -> list[tuple[int, int, int, int]]:
+    """(start, end, stop, digest) of the runs of lines to look up; places count characters.
+
+    Equal runs that overlap, as where one line is repeated many times, are one stretch:
+    it has the place of its first run and reaches to ``stop``.  So it stays or goes as a
+    whole.
+    """
     lines = lines_of(text)
     places = [0]
     for line in lines:
         places.append(places[-1] + len(line))
-    out, first = [], 0
+    sizes = [len(line.strip()) for line in lines]
+    filled = [i for i, size in enumerate(sizes) if size]
+    runs = [(filled[a], filled[b] + 1) for a, b in shortest_runs([sizes[i] for i in filled])]
+    first = 0
     for end in chunk_ends(lines):
-        if end - first >= 2:
-            chunk = text[places[first] : places[end]].rstrip("\n ")
-            digest = xxhash.xxh3_128_digest(chunk.encode("utf-8", "replace"))
-            out.append((places[first], places[first] + len(chunk), digest))
+        of_chunk = [size for size in sizes[first:end] if size]
+        if end - first >= 2 and (len(of_chunk) < 2 or sum(of_chunk) < RUN_CHARS):
+            runs.append((first, end))
         first = end
-    return out
+    found, latest = [], {}
+    for first, end in runs:
+        start = places[first]
+        run = text[start : places[end]].rstrip("\n ")
+        if run in latest and start < latest[run][2]:
+            latest[run][2] = start + len(run)
+        else:
+            latest[run] = [start, start + len(run), start + len(run), run]
+            found.append(latest[run])
+    digest = xxhash.xxh3_64_intdigest
+    return [(start, end, stop, digest(run.encode("utf-8", "replace"))) for start, end, stop, run in found]
 
 
-def _chunk_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _run_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [chunks_of(text.as_py() or "") for text in batch.column("text")]
-        row = pa.array([i for i, chunks in enumerate(found) for _ in chunks], pa.int64())
-        of = lambda i, kind: pa.array([c[i] for chunks in found for c in chunks], kind)
+        found = [runs_of(text.as_py() or "") for text in batch.column("text")]
+        row = pa.array([i for i, runs in enumerate(found) for _ in runs], pa.int64())
+        of = lambda i, kind: pa.array([r[i] for runs in found for r in runs], kind)
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column("key").take(row),
-                of(0, pa.int64()),
-                of(1, pa.int64()),
-                of(2, pa.binary()),
+                *(of(i, pa.int32()) for i in range(3)),
+                of(3, pa.uint64()).view(pa.int64()),
             ],
-            names=["key", "start", "end", "digest"],
+            names=["key", "start", "end", "stop", "digest"],
         )
 
 
-def _texts_of_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The digest and the text of each chunk in ``spans``."""
+def _texts_of_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The digest and the text of each run in ``spans``."""
     for batch in batches:
         texts = batch.column("row").field("text").to_pylist()
         spans = batch.column("spans").to_pylist()
         found = {(s["digest"], t[s["start"] : s["end"]]) for t, of_row in zip(texts, spans, strict=True) for s in of_row}
         yield pa.RecordBatch.from_arrays(
-            [pa.array([d for d, _ in found], pa.binary()), pa.array([c for _, c in found], pa.string())],
-            names=["digest", "chunk"],
+            [pa.array([d for d, _ in found], pa.int64()), pa.array([r for _, r in found], pa.string())],
+            names=["digest", "run"],
         )
 
 
+def joined(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """``spans`` (in order) with those that overlap made one."""
+    out: list[tuple[int, int]] = []
+    for start, end in spans:
+        if out and start < out[-1][1]:
+            out[-1] = (out[-1][0], max(end, out[-1][1]))
+        else:
+            out.append((start, end))
+    return out
+
+
 def cut_out(text: str, spans: list[tuple[int, int]]) -> str:
     """``text`` without ``spans`` (in order) and without the white space behind each of them."""
     kept, at = [], 0
@@ -118,7 +173,7 @@ def cut_out(text: str, spans: list[tuple[int, int]]) -> str:
 def _without_spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = batch.column("row").field("text").to_pylist()
-        spans = [[(s["start"], s["end"]) for s in of_row or ()] for of_row in batch.column("spans").to_pylist()]
+        spans = [joined([(s["start"], s["end"]) for s in of_row or ()]) for of_row in batch.column("spans").to_pylist()]
         kept = [cut_out(t, s) if s else t for t, s in zip(texts, spans, strict=True)]
         yield pa.RecordBatch.from_arrays(
             [batch.column("row"), pa.array(kept, pa.string()), pa.array([len(s) for s in spans], pa.int64())],
@@ -127,34 +182,34 @@ def _without_spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
-    """(row, kept, n_removed): each row of ``docs``, its text without repeated chunks, and how many went.
+    """(row, kept, n_removed): each row of ``docs``, its text without repeated runs of lines, and how many went.
 
     The first occurrence stays: that in the document with the smallest ``doc_id`` (rows
     without one come last), then at the smallest place.  Rows with the same id and text
-    are one document and lose the same chunks.  Should two different chunks share a
-    128-bit digest, the comparison finds them and both stay everywhere.  Null texts stay null, and texts of one
+    are one document and lose the same runs.  Should two different runs share a digest,
+    the comparison finds them and both stay everywhere.  Null texts stay null, and texts of one
     line stay as they are; an empty table stays empty.
     """
-    # Most of what is shuffled besides the texts are rows for chunks, so their key is short: the
-    # hash only tells apart rows that share an id or have none.
+    # There is a row for nearly every line, so rows are short and shuffled once: the hash in the
+    # key only tells apart rows that share an id or have none.
     key = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key")
-    chunks = docs.select(key, "text")
-    kind = chunks.schema["key"].dataType.simpleString()
-    chunks = chunks.mapInArrow(_chunk_rows, f"key {kind}, start long, end long, digest binary")
-    chunks = materialized(chunks, "line-chunks")
-    repeated = chunks.groupBy("digest").count().where("count > 1").select("digest")
-    repeats = materialized(chunks.join(repeated, "digest", "left_semi"), "line-repeats")
+    runs = docs.select(key, "text")
+    kind = runs.schema["key"].dataType.simpleString()
+    runs = runs.mapInArrow(_run_rows, f"key {kind}, start int, end int, stop int, digest long")
+    by_place = Window.partitionBy("digest").orderBy(F.col("key.doc_id").asc_nulls_last(), "key.text_hash", "start")
+    place = F.struct("key", "start", "end")
+    later = runs.withColumn("first", F.first(place).over(by_place.rowsBetween(Window.unboundedPreceding, 0)))
+    later = materialized(later.where(place != F.col("first")), "line-repeats")
 
     # Both joins with ``keyed`` take all of it, so that Spark shuffles the texts once.
     keyed = docs.select(key, F.struct("*").alias("row"))
-    spans = repeats.groupBy("key").agg(F.collect_set(F.struct("start", "end", "digest")).alias("spans"))
-    texts = keyed.join(spans, "key").mapInArrow(_texts_of_chunks, "digest binary, chunk string")
+    spans = later.select("digest", F.explode(F.array(place, "first")).alias("place")).select("place.*", "digest")
+    spans = spans.groupBy("key").agg(F.collect_set(F.struct("start", "end", "digest")).alias("spans"))
+    texts = keyed.join(spans, "key").mapInArrow(_texts_of_runs, "digest long, run string")
     equal = texts.distinct().groupBy("digest").count().where("count = 1").select("digest")
 
-    place = F.struct(F.col("key.doc_id").isNull(), "key", "start")
-    first = repeats.groupBy("digest").agg(F.min(place).alias("first")).join(equal, "digest")
-    later = repeats.join(first, "digest").where(place != F.col("first")).groupBy("key")
-    later = later.agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    later = later.join(equal, "digest").groupBy("key")
+    later = later.agg(F.sort_array(F.collect_set(F.struct("start", F.col("stop").alias("end")))).alias("spans"))
     return keyed.join(later, "key", "left").mapInArrow(
         _without_spans, f"row {keyed.schema['row'].dataType.simpleString()}, kept string, n_removed long"
     )
