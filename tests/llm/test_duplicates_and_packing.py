@@ -231,6 +231,20 @@ def test_packing_holds_every_word_once_and_keeps_its_rules(spark):
         assert Counter(pieces) == Counter({w: n * times for w, n in Counter((text or "").split()).items()})
 
 
+def test_pieces_of_long_texts_join_to_the_text(spark):
+    rng = random.Random(5)
+    # Made-up layout: indentation, tables, blank lines and every kind of white space that separates words.
+    gaps = [" ", "  ", "\n", "\n\n    ", "\t|\t", "\r\n", "\u00a0", "\u3000", "\x1c", "\x85"]
+    texts = ["".join(rng.choice(gaps) + str(i) for i in range(n)) + end for n, end in ((95, "\n"), (100, " \n"), (301, ""))]
+    docs = spark.createDataFrame([(i, t, None, None, 0) for i, t in enumerate(texts)], SCHEMA)
+    pieces = defaultdict(list)
+    for r in packing.pack_documents(docs, capacity=50).collect():
+        for d, first, n, text in zip(r["doc_ids"], r["first_words"], r["piece_words"], r["texts"], strict=True):
+            assert len(text.split()) == n <= 50
+            pieces[d].append((first, text))
+    assert ["".join(t for _, t in sorted(pieces[i])) for i in range(3)] == texts
+
+
 def test_a_piece_goes_to_the_tightest_sequence_without_conflict():
     # Sequences with room for 4, 3 and 2 words; the tightest one holds the last piece's source already.
     lengths, sources, clusters = [8, 7, 6, 2], [2, 4, 8, 2], [1, 2, 4, 8]

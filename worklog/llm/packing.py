@@ -13,6 +13,7 @@ so a large source or a large group of copies is spread over all of them.
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from dataclasses import dataclass, field
 
@@ -33,6 +34,9 @@ SCHEMA = (
 )
 
 
+WORD = re.compile(r"\S+")
+
+
 @dataclass
 class Sequence:
     sources: int = 0
@@ -76,6 +80,12 @@ def best_fit(lengths: list[int], sources: list[int], clusters: list[int], capaci
     return [s.pieces for s in sequences]
 
 
+def pieces_of(text: str, capacity: int) -> list[str]:
+    """``text`` cut before every ``capacity``-th word; the pieces join to the text."""
+    starts = [word.start() for i, word in enumerate(WORD.finditer(text)) if i and i % capacity == 0]
+    return [text[a:b] for a, b in zip([0, *starts], [*starts, len(text)], strict=True)]
+
+
 def _pack_group(capacity: int):
     def pack(key: tuple, table: pa.Table) -> pa.Table:
         table = table.sort_by([("__doc_id", "ascending"), ("__key", "ascending")])
@@ -90,12 +100,12 @@ def _pack_group(capacity: int):
             of_source = source_bits.setdefault(source.as_py(), 1 << len(source_bits))
             same = xxhash.xxh3_128_digest(" ".join(words).lower().encode("utf-8", "replace"))
             of_cluster = cluster_bits.setdefault(same, 1 << len(cluster_bits))
-            for at in range(0, len(words), capacity):
-                piece = words[at : at + capacity]
+            pieces = pieces_of(text.as_py(), capacity) if len(words) > capacity else [text.as_py()]
+            for at, piece in zip(range(0, len(words), capacity), pieces, strict=True):
                 ids.append(doc_id.as_py())
                 first.append(at)
-                texts.append(" ".join(piece) if len(words) > capacity else text.as_py())
-                lengths.append(len(piece))
+                texts.append(piece)
+                lengths.append(min(capacity, len(words) - at))
                 sources.append(of_source)
                 clusters.append(of_cluster)
         packed = best_fit(lengths, sources, clusters, capacity)
@@ -119,7 +129,8 @@ def pack_documents(docs: DataFrame, capacity: int = SEQUENCE_WORDS, group_chars:
 
     Returns ``sequence_id`` and, in order, the pieces' ``doc_ids``, ``first_words``
     (place in the document), ``piece_words`` and ``texts``, with ``n_words`` of the
-    whole.  Longer documents are cut into pieces of ``capacity`` words.  Texts that
+    whole.  Longer documents are cut into pieces of ``capacity`` words, which join
+    to exactly their text.  Texts that
     agree in all words but for case are duplicates of each other.  Rows without a
     source conflict with none over it.  Null and empty texts are in no sequence;
     repeated rows are packed as often as they occur, in different sequences; an empty
