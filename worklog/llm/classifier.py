@@ -26,9 +26,8 @@ from pyspark.sql import types as T
 from worklog.llm.documents import read_table, with_text_columns
 
 PASSAGE_WORDS = 128
-#: Labelled documents that training reads at most, and passages of each that training looks at.
+#: Labelled documents that training reads at most.
 TRAINING_DOCS = 4_000
-TRAINING_PASSAGES = 64
 
 KINDS = 8
 
@@ -163,13 +162,13 @@ def training_sample(docs: DataFrame, labels: DataFrame, target: str, most: int)
     chosen = agreed.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).select("doc_id", "label")
     fields = T.StructType([T.StructField("x", T.BinaryType())])
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])
-    found = with_text_columns(texts, fields, lambda: lambda t: (document_features(t)[:TRAINING_PASSAGES].tobytes(),))
+    found = with_text_columns(texts, fields, lambda: lambda t: (document_features(t).tobytes(),))
     rows = found.select("label", "x").orderBy("doc_id").collect()
     return [np.frombuffer(r["x"], np.float32).reshape(-1, N_FEATURES) for r in rows], [r["label"] for r in rows]
 
 
 def fit(docs: DataFrame, labels: DataFrame, target: str = "quality", most: int = TRAINING_DOCS) -> AttentionModel:
-    """Learn from at most ``most`` of the labelled documents, and the first ``TRAINING_PASSAGES`` passages of each."""
+    """Learn from all passages of at most ``most`` of the labelled documents."""
     return train(*training_sample(docs, labels, target, most))
 
 
