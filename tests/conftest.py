@@ -13,15 +13,12 @@ import time
 import pytest
 from pyspark.sql import SparkSession
 
+from data_folders import data_dir
+
 os.environ["TZ"] = "UTC"
 time.tzset()
 
 
-def data_dir(name: str) -> str:
-    base = os.environ["TEST_DATA_DIR"]
-    return os.path.join(base, name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="worklog-tests-")

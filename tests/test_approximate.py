@@ -9,6 +9,7 @@ import pytest
 from worklog.plans import tracker_reports as trep
 
 from compare import duckdb_rows
+from data_folders import data_dir
 
 LATENCIES_SQL = """
 WITH r AS (
@@ -35,8 +36,6 @@ GROUP BY 1, 2
 
 @pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
 def test_reply_latency_quantiles_within_rank_error(spark, folder):
-    from conftest import data_dir
-
     root = data_dir(folder)
     _, rows = duckdb_rows(root, LATENCIES_SQL)
     per_user: dict[str, list[int]] = {}
@@ -58,8 +57,6 @@ def test_reply_latency_quantiles_within_rank_error(spark, folder):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
 def test_monthly_writers_within_error(spark, folder):
-    from conftest import data_dir
-
     root = data_dir(folder)
     _, rows = duckdb_rows(root, WRITERS_SQL)
     exact = {(p, m): (notes, writers) for p, m, notes, writers in rows}

@@ -10,12 +10,12 @@ from worklog.plans import classification as cls
 from worklog.plans import crossref
 from worklog.plans import suggester as sg
 
+from data_folders import data_dir
+
 FOLDS = 5
 
 
 def test_cross_validated_accuracy(spark):
-    from conftest import data_dir
-
     root = data_dir("sf0.1")
     classified = cls.classification(spark, root).cache()
     labels = sg.training_titles(classified, crossref.entries(spark, root)).cache()
