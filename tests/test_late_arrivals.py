@@ -1,12 +1,9 @@
 """Streams count users and texts that arrive after the notes that name them."""
 
-import pytest
-from pyspark.errors import AnalysisException
-
-from worklog.operators import tracker as tr
 from worklog.sources.tables import SCHEMAS
 from worklog.streaming import batches as bt
-from worklog.streaming import ingest, refresh
+from worklog.streaming import ingest
+from worklog.streaming import worklists as live
 
 
 def notes(spark, *rows):
@@ -24,19 +21,10 @@ def test_text_after_its_note(spark, scratch_dir):
     assert has_text([30, 31]) == {1: True, 2: True}
 
 
-def test_user_after_the_reminder(spark, scratch_dir):
-    state = f"{scratch_dir}/state"
-    batches = [notes(spark, (1, 5, 2, 30, 1, 100, "|7|8|")), notes(spark, (2, 5, 2, 31, 1, 200, "|8|"))]
-    for number, batch in enumerate(batches):
-        part = tr.newest_reminder(tr.addressed_reminders(batch), "recipient")
-        merged = refresh._merge_state(spark, state, number, part, ["recipient", "bug_id"], "_m")
+def test_user_after_the_reminder(spark):
+    arrived = notes(spark, (1, 5, 2, 30, 1, 100, "|7|8|"), (2, 5, 2, 31, 1, 200, "|8|"))
+    state = live.greatest(live.note_entries(arrived))
     users = lambda *ids: spark.createDataFrame([(i, f"u{i}", None) for i in ids], SCHEMAS["tracker_users"])
-    newest = lambda u: {r.user_id: r.note_id for r in tr.with_recipient(merged, u).select("user_id", "_m.*").collect()}
+    newest = lambda u: {r.user_id: r.note_id for r in live.newest_reminders(state, u).collect()}
     assert newest(users(8)) == {8: 2}
     assert newest(users(7, 8)) == {7: 1, 8: 2}
-
-
-def test_missing_state_is_an_error(spark, scratch_dir):
-    part = tr.newest_reminder(tr.addressed_reminders(notes(spark, (1, 5, 2, 30, 1, 100, "|7|"))), "recipient")
-    with pytest.raises(AnalysisException):
-        refresh._merge_state(spark, f"{scratch_dir}/state", 3, part, ["recipient", "bug_id"], "_m")

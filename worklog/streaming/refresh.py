@@ -1,14 +1,7 @@
-"""Results kept current while data arrives: worklist snapshots and timesheets.
+"""Timesheets kept current while journal files arrive.
 
-``refresh_worklists`` stores each arriving note batch under its batch id,
-merges the batch into three small state tables (per-key maxima), recomputes
-both worklists from them and rewrites both snapshots.  Closing an issue can
-promote another into a top-k list, so the lists are recomputed rather than
-appended to; late, back-dated notes simply count from the batch they arrive in.
-
-``refresh_timesheets`` ingests journal files; days already seen count once,
-so per-day project hours are append-only, and only the weeks a batch touched
-get their JSON timesheets rewritten.
+Days already seen count once, so per-day project hours are append-only, and only the
+weeks a batch touched get their JSON timesheets rewritten.
 """
 
 from __future__ import annotations
@@ -18,115 +11,11 @@ from pyspark.sql import functions as F
 
 from worklog.operators import journal_text as jt
 from worklog.operators import timesheet as ts
-from worklog.operators import tracker as tr
-from worklog.plans import worklists as wl
 from worklog.session import run_folder, use_utc
-from worklog.sources.sinks import write_timesheets, write_worklist
-from worklog.sources.tables import Tracker
+from worklog.sources.sinks import write_timesheets
 from worklog.streaming import batches as bt
 from worklog.streaming.ingest import ingest_journals
 
-REFRESH_COLUMNS = ["list"] + wl.REMINDER_COLUMNS
-
-
-def _merge_state(
-    spark: SparkSession, path: str, batch_id: int, part: DataFrame, key: list[str], value: str
-) -> DataFrame:
-    """Merge this batch's per-key maxima into the state and store it as version ``batch_id``.
-
-    The state holds one row per key with the max of ``value`` (a struct or a
-    number); max is idempotent, so repeated and re-delivered notes leave it
-    unchanged.  Version ``batch_id`` is written from version ``batch_id - 1``,
-    so a replayed batch rewrites its own version from the same inputs.  A missing
-    version is an error: going on without it would lose all earlier notes.
-    """
-    merged = part
-    if batch_id > 0:
-        previous = spark.read.parquet(f"{path}/{bt.BATCH_COLUMN}={batch_id - 1}")
-        merged = part.unionByName(previous.select(*part.columns))
-    state = merged.groupBy(*key).agg(F.max(value).alias(value))
-    state.write.mode("overwrite").parquet(f"{path}/{bt.BATCH_COLUMN}={batch_id}")
-    return spark.read.parquet(f"{path}/{bt.BATCH_COLUMN}={batch_id}")
-
-
-def refresh_worklists(
-    spark: SparkSession,
-    notes_stream: DataFrame,
-    root: str,
-    folder: str,
-    checkpoint: str,
-    refresh: str | None = bt.DEFAULT_REFRESH,
-):
-    """Keep ``folder/current`` and the two '|' snapshots equal to the batch worklists.
-
-    Each note batch is stored under its batch id.  The worklists need three
-    per-key maxima over all notes: the newest note per issue, the newest
-    reminder per (recipient, issue) and the latest note per (issue, writer).  These
-    are kept as state tables merged batch by batch, so a refresh reads state
-    the size of the issue and pair counts, never the whole note history.
-    """
-    store = f"{folder}/notes"
-    state = f"{folder}/state"
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        # Four consumers read the batch; keep it for the length of this handler.
-        batch = batch.persist()
-        # The raw batch is kept as it arrived; repeats need no removal here
-        # because every state below is a maximum.
-        bt.write_batch(batch, store, batch_id)
-        tracker = Tracker(spark, root)
-        newest = tr.latest_note(batch, ["bug_id"]).select(
-            "bug_id",
-            F.struct("date_submitted", "note_id", "reporter_id", "bugnote_text_id", "note_type").alias("m"),
-        )
-        newest = _merge_state(spark, f"{state}/newest_note", batch_id, newest, ["bug_id"], "m").select(
-            "bug_id",
-            F.col("m.note_id").alias("note_id"),
-            F.col("m.reporter_id").alias("reporter_id"),
-            F.col("m.bugnote_text_id").alias("bugnote_text_id"),
-            F.col("m.note_type").alias("note_type"),
-            F.col("m.date_submitted").alias("date_submitted"),
-        )
-        # Kept by the recipient's id; users are looked up at each refresh, as they may be added later.
-        reminders = tr.newest_reminder(tr.addressed_reminders(batch), "recipient")
-        reminders = _merge_state(
-            spark, f"{state}/newest_reminder", batch_id, reminders, ["recipient", "bug_id"], "_m"
-        )
-        reminders = tr.with_recipient(reminders, tracker.users).select("user_id", "bug_id", "_m.*")
-        last = _merge_state(
-            spark, f"{state}/last_note", batch_id, tr.last_note_by_writer(batch), ["bug_id", "user_id"], "last_note_epoch"
-        )
-        lists = (
-            ("assigned", wl.assigned_worklist(tracker, newest_notes=newest)),
-            ("reminders", wl.reminder_worklist(tracker, newest_reminders=reminders, last_notes=last)),
-        )
-        for name, df in lists:
-            df.write.mode("overwrite").parquet(f"{folder}/current/{name}")
-            stored = spark.read.parquet(f"{folder}/current/{name}")
-            write_worklist(stored.orderBy("username", "position"), f"{folder}/snapshots/{name}")
-        batch.unpersist()
-
-    return bt.start(notes_stream, on_batch, checkpoint, refresh)
-
-
-def current_worklists(spark: SparkSession, folder: str) -> DataFrame:
-    assigned = spark.read.parquet(f"{folder}/current/assigned").select(
-        F.lit("assigned").alias("list"), "*", F.lit(None).cast("string").alias("reply_date")
-    )
-    reminders = spark.read.parquet(f"{folder}/current/reminders").select(F.lit("reminders").alias("list"), "*")
-    return assigned.unionByName(reminders).select(*REFRESH_COLUMNS)
-
-
-def worklist_refresh_stream_job(spark: SparkSession, root: str) -> DataFrame:
-    """Drain the note files under ``root`` through the refresh; return both current worklists."""
-    use_utc(spark)
-    folder = run_folder(spark, "worklist_refresh_stream")
-    q = refresh_worklists(
-        spark, bt.stream_table(spark, root, "bugnotes"), root, folder, f"{folder}/checkpoint", refresh=None
-    )
-    q.awaitTermination()
-    return current_worklists(spark, folder)
-
 
 def refresh_timesheets(
     spark: SparkSession,
