@@ -67,29 +67,18 @@ def weekly_hours(entries: DataFrame) -> DataFrame:
     )
 
 
-def timesheet_stats(daily: DataFrame) -> DataFrame:
-    """Day totals stacked over week totals (derived from the day totals), with a level column."""
-    days = daily.select(
-        "author",
-        "week_start",
-        F.lit("day").alias("level"),
-        "journal_date",
-        "day",
-        "hours",
-    )
-    weeks = (
-        daily.groupBy("author", "week_start")
-        .agg(F.sum("hours").cast("decimal(18,4)").alias("hours"))
-        .select(
-            "author",
-            "week_start",
-            F.lit("week").alias("level"),
-            F.lit(None).cast("date").alias("journal_date"),
-            F.lit(None).cast("string").alias("day"),
-            "hours",
-        )
+def timesheet_stats(hours: DataFrame) -> DataFrame:
+    """Day totals and week totals as rows with a level column, in one aggregation.
+
+    ``hours`` are rows of author, week_start, journal_date and hours, in any number per day.
+    """
+    levels = [["author", "week_start", "journal_date"], ["author", "week_start"]]
+    of_week = F.grouping("journal_date") == 1
+    totals = hours.groupingSets(levels, "author", "week_start", "journal_date").agg(
+        F.sum("hours").cast("decimal(18,4)").alias("hours"),
+        F.when(of_week, F.lit("week")).otherwise(F.lit("day")).alias("level"),
     )
-    return days.unionByName(weeks)
+    return totals.select("author", "week_start", "level", "journal_date", day_name("journal_date").alias("day"), "hours")
 
 
 def project_order(entries: DataFrame) -> DataFrame:

@@ -140,7 +140,7 @@ def weekly_hours_job(spark: SparkSession, root: str) -> DataFrame:
 def timesheet_stats_job(spark: SparkSession, root: str) -> DataFrame:
     """Day totals and week totals stacked as rows with a level column."""
     use_utc(spark)
-    return ts.timesheet_stats(ts.daily_hours(entries_of(journal_rows(spark, root))))
+    return ts.timesheet_stats(project_days_of(journal_rows(spark, root)))
 
 
 def timesheet_project_order_job(spark: SparkSession, root: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worklog.functions.dates import day_name
+from worklog.sources.text_files import text_files
 
 # File-name shape of a journal: 8 digits, ' - ', 3 letters, '.md' (exact case).
 JOURNAL_NAME_SHAPE = r"^[0-9]{8} - [A-Za-z]{3}\.md\z"
@@ -34,16 +35,16 @@ def name_date(file_name: str | Column = "file_name") -> Column:
     return F.try_to_date(F.substring(c, 1, 8), "yyyyMMdd")
 
 
-def journal_reason(file_name: str = "file_name", body: str = "body") -> Column:
-    """First journal rule a row breaks, NULL for a usable journal."""
+def journal_reason(file_name: str = "file_name", body: str | None = "body") -> Column:
+    """First journal rule a row breaks, NULL for a usable journal; without ``body`` only the name is judged."""
     fn = F.col(file_name)
     d = name_date(fn)
-    return (
+    reason = (
         F.when(~fn.rlike(JOURNAL_NAME_SHAPE), F.lit(REASON_BAD_NAME))
         .when(d.isNull(), F.lit(REASON_BAD_DATE))
         .when(day_name(d) != F.substring(fn, 12, 3), F.lit(REASON_WRONG_DAY))
-        .when(F.length(F.col(body)) == 0, F.lit(REASON_EMPTY))
     )
+    return reason if body is None else reason.when(F.length(F.col(body)) == 0, F.lit(REASON_EMPTY))
 
 
 def classify_journal_files(files: DataFrame) -> DataFrame:
@@ -85,23 +86,6 @@ def week_filter(dates: list) -> Column:
     return cond
 
 
-def scan_journal_folder(spark: SparkSession, root: str) -> DataFrame:
-    """Read raw journal files under ``root/author=<login>/`` as one row per file.
-
-    Each file is read whole (``wholetext``), so a journal's lines stay in order
-    inside one row.  The file name is taken from the last path segment of the
-    decoded path, since the metadata file name is URL-encoded.
-    """
-    # Declared, since a login of digits would be read as a number.
-    raw = spark.read.schema("value string, author string").text(
-        root, wholetext=True, pathGlobFilter=JOURNAL_FILE_GLOB
-    )
-    # A plus sign stands for itself in a path; decoding would turn it into a space.
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    return raw.select(
-        path.alias("path"),
-        F.col("author").cast("string").alias("author"),
-        F.element_at(F.split(path, "/"), -1).alias("file_name"),
-        F.col("value").alias("body"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-    )
+def scan_journal_folder(spark: SparkSession, root: str, stream: bool = False) -> DataFrame:
+    """Raw journal files under ``root/author=<login>/`` as one row per file; with ``stream``, as they arrive."""
+    return text_files(spark, root, JOURNAL_FILE_GLOB, stream)

@@ -1,21 +1,37 @@
 """Timesheets kept current while journal files arrive.
 
-Days already seen count once, so per-day project hours are append-only, and only the
-weeks a batch touched get their JSON timesheets rewritten.
+``refresh_timesheets`` takes files that arrive once: days already seen count once, hours
+are stored by week, and a batch reads and rewrites only the weeks it touches.
+
+``refresh_folder_timesheets`` follows a folder of journals that authors save again and
+again.  It lists the folder, reads the journals of the weeks in which a file is new,
+changed or gone, and replaces these weeks.  The list it worked by is kept, so that a
+restart goes on from there.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from worklog.functions.dates import week_start
 from worklog.operators import journal_text as jt
 from worklog.operators import timesheet as ts
 from worklog.session import run_folder, use_utc
+from worklog.sources import journals as js
 from worklog.sources.sinks import write_timesheets
+from worklog.sources.text_files import listed_files, text_files
+from worklog.sources.versions import OwnVersions, latest_version, version_path
 from worklog.streaming import batches as bt
 from worklog.streaming.ingest import ingest_journals
 
+#: What tells one state of a file from another.
+LISTED = ["author", "file_name", "modified_at", "length"]
+
 
 def refresh_timesheets(
     spark: SparkSession,
@@ -28,15 +44,14 @@ def refresh_timesheets(
     pdh_store = f"{folder}/project_day_hours"
 
     def on_new(journals: DataFrame, batch_id: int) -> None:
-        bt.write_batch(ts.with_week(jt.project_days(journals)), pdh_store, batch_id)
+        hours = ts.with_week(jt.project_days(journals))
+        bt.write_batch(hours, pdh_store, batch_id, partition_by=["week_start"])
+        # The weeks that this batch touched: a short list that limits the read to their folders.
+        weeks = [r["week_start"] for r in journals.select(week_start("journal_date").alias("week_start")).distinct().collect()]
         stored = bt.read_store(spark, pdh_store)
-        if stored is None:
+        if stored is None or not weeks:
             return
-        changed = stored.where(F.col(bt.BATCH_COLUMN) == F.lit(batch_id)).select("week_start").distinct()
-        # A second read of the store, so the semi join is not a join of one plan with itself.
-        all_rows = bt.read_store(spark, pdh_store).drop(bt.BATCH_COLUMN)
-        week_rows = all_rows.join(changed, "week_start", "left_semi")
-        docs = ts.timesheet_documents(week_rows)
+        docs = ts.timesheet_documents(stored.where(F.col("week_start").isin(weeks)))
         write_timesheets(docs, f"{folder}/timesheets", only_present_weeks=True)
 
     return ingest_journals(
@@ -58,7 +73,7 @@ def current_project_day_hours(spark: SparkSession, folder: str) -> DataFrame:
             [], "author string, week_start date, journal_date date, day string, project string, "
             "hours decimal(18,4), headings string"
         )
-    return stored.select("author", "week_start", "journal_date", "day", "project", "hours", "headings")
+    return stored.select("author", F.col("week_start").cast("date").alias("week_start"), "journal_date", "day", "project", "hours", "headings")
 
 
 def timesheet_stream_job(spark: SparkSession, root: str) -> DataFrame:
@@ -70,3 +85,73 @@ def timesheet_stream_job(spark: SparkSession, root: str) -> DataFrame:
     )
     q.awaitTermination()
     return current_project_day_hours(spark, folder)
+
+
+#: Beyond this many days the folder is read as a whole and filtered by file name.
+MAX_DAYS_TO_NAME = 700
+
+
+def _weeks_changed(before: DataFrame | None, now: DataFrame) -> list[dt.date]:
+    """The weeks with a journal file that differs between two lists of files."""
+    now = now.withColumn("n", F.lit(1))
+    files = now if before is None else now.unionByName(before.withColumn("n", F.lit(-1)))
+    differing = files.groupBy(*LISTED).agg(F.sum("n").alias("n")).where("n <> 0")
+    named = differing.where(js.journal_reason("file_name", None).isNull())
+    return [r[0] for r in named.select(week_start(js.name_date())).distinct().collect()]
+
+
+def _journals_of(spark: SparkSession, journals: str, weeks: list[dt.date]) -> DataFrame:
+    days = [week + dt.timedelta(days=i) for week in weeks for i in range(7)]
+    names = "{%s} - ???.md" % ",".join(d.strftime("%Y%m%d") for d in days) if len(days) <= MAX_DAYS_TO_NAME else "*"
+    found = js.journal_rows(text_files(spark, journals, names))
+    return found.where(week_start("journal_date").isin(weeks))
+
+
+def refresh_folder_timesheets(
+    spark: SparkSession, journals: str, folder: str, versions: OwnVersions | None = None
+) -> int:
+    """Bring hours and timesheets under ``folder`` in line with the journal files; returns the weeks changed.
+
+    A file's newest content counts.  A file that was emptied or removed has no hours.
+    ``versions`` drops lists of earlier calls.
+    """
+    lists, weeks_path, sheets = f"{folder}/files", f"{folder}/project_day_hours", f"{folder}/timesheets"
+    last = latest_version(spark, lists)
+    number = int(last.rsplit("=", 1)[1]) + 1 if last else 0
+    listed_files(spark, journals).write.mode("overwrite").parquet(version_path(f"{lists}-seen", number))
+    now = spark.read.parquet(version_path(f"{lists}-seen", number))
+    weeks = _weeks_changed(spark.read.parquet(last) if last else None, now)
+    if weeks:
+        hours = ts.with_week(jt.project_days(_journals_of(spark, journals, weeks))).persist()
+        filled = {r["week_start"] for r in hours.select("week_start").distinct().collect()}
+        by_week = hours.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("week_start")
+        by_week.parquet(weeks_path)
+        write_timesheets(ts.timesheet_documents(hours), sheets, only_present_weeks=True)
+        # A week that lost its last entry is no partition of what was just written.
+        for week in set(weeks) - filled:
+            nothing = hours.drop("week_start").limit(0)
+            nothing.write.mode("overwrite").parquet(f"{weeks_path}/week_start={week}")
+            nothing.select("author").write.mode("overwrite").json(f"{sheets}/week_start={week}")
+        hours.unpersist()
+    misnamed = now.withColumn("reason", js.journal_reason("file_name", None)).where("reason IS NOT NULL")
+    misnamed.select("author", "file_name", "reason").write.mode("overwrite").parquet(
+        version_path(f"{folder}/quarantine", number)
+    )
+    # Written last: a run that fails before does its weeks again.
+    now.write.mode("overwrite").parquet(version_path(lists, number))
+    if versions is not None:
+        for path in (lists, f"{lists}-seen", f"{folder}/quarantine"):
+            versions.written(path, number)
+    return len(weeks)
+
+
+def follow_folder_timesheets(
+    spark: SparkSession, journals: str, folder: str, refresh: str = bt.DEFAULT_REFRESH
+) -> StreamingQuery:
+    """Run ``refresh_folder_timesheets`` every ``refresh``."""
+    clock = spark.readStream.format("rate").option("rowsPerSecond", 1).option("numPartitions", 1).load()
+    # The clock has no past to go on from; progress is in the list of files.
+    checkpoint = f"{folder}/clock/{uuid.uuid4().hex}"
+    versions = OwnVersions(spark)
+    on_tick = lambda _ticks, _number: refresh_folder_timesheets(spark, journals, folder, versions)
+    return bt.start(clock, on_tick, checkpoint, refresh)
