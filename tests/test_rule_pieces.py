@@ -24,7 +24,7 @@ def test_random_masks_match_every_pair(spark, how):
     rng = random.Random(5)
     word = lambda n: "".join(rng.choice("abBé-\\ ") for _ in range(n))
     keys = [word(rng.randint(0, 9)) for _ in range(80)] + ["", "abc", "ABC-abc"]
-    masks = [None, "", "%", "_", "%%", "abc", "%bc-%"]
+    masks = [None, "", "%", "_", "%%", "___", "_%_", "abc", "%bc-%"]
     for key in keys[:60]:
         mask = "".join(rng.choice([c, c, c, c, "_", "%"]) for c in key)
         masks += [mask, f"%{mask}%"]
@@ -48,9 +48,14 @@ def test_many_rules_need_no_product_and_no_full_broadcast(spark):
     assert "CartesianProduct" not in found._jdf.queryExecution().executedPlan().toString()
 
 
-def test_too_many_masks_without_text_are_refused(spark):
-    rules = spark.range(cl.MOST_LOOSE_MASKS + 1).select(
-        F.col("id").alias("rule_id"), F.lit("%").alias("summary_mask"), F.lit("p").alias("project")
-    )
-    with pytest.raises(ValueError, match="rule masks"):
-        cl.match_rules(spark.createDataFrame([(1, 1, "t", "k")], TAGS), rules)
+def test_many_short_masks_match_every_pair(spark):
+    rng = random.Random(9)
+    letters = "abcdefghij-"
+    masks = ["".join(rng.choice(letters + "%%__") for _ in range(rng.randint(1, 4))) for _ in range(10_000)]
+    keys = ["".join(rng.choice(letters) for _ in range(rng.randint(0, 5))) for _ in range(60)]
+    tags = spark.createDataFrame([(i, 1, "t", k) for i, k in enumerate(keys)], TAGS)
+    rules = spark.createDataFrame([(i, m, "p") for i, m in enumerate(masks)], RULES)
+    patterns = [like(m) for m in masks]
+    expected = {(i, r) for i, key in enumerate(keys) for r, p in enumerate(patterns) if p.fullmatch(key)}
+    got = [(r["title_id"], r["rule_id"]) for r in cl.match_rules(tags, rules).collect()]
+    assert len(got) == len(set(got)) and set(got) == expected

@@ -17,18 +17,18 @@ ignoring case; a backslash in a mask is a literal character.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from worklog.operators.sizing import DEFAULT_MAX_ROWS
+
 EN_DASH = "–"
 # Label of a tag with no matching rule, or whose rule has an empty project.
 UNKNOWN_PROJECT = "? • ?"
 LABEL_SEPARATOR = ", "
 TICKET_ID_WIDTH = 7
-# Characters in a piece of literal text by which search keys find rule masks,
-# and how many masks without such a piece are tested against every key.
+# Most characters in a piece of literal text by which search keys find rule masks.
 PIECE = 3
-MOST_LOOSE_MASKS = 1_000
 
 # Possessive quantifiers: the non-1-9 prefix is always the longest one.
 TICKET_DIGITS_PATTERN = r"^[^1-9]*+([0-9]+)"
@@ -113,51 +113,61 @@ def literal_backslashes(mask: Column) -> Column:
 
 
 def text_pieces(text: Column) -> Column:
-    """All distinct runs of ``PIECE`` characters in a text."""
-    starts = F.when(F.length(text) >= PIECE, F.sequence(F.lit(1), F.length(text) - PIECE + 1)).otherwise(F.array())
-    return F.array_distinct(F.transform(starts, lambda i: F.substr(text, i, F.lit(PIECE))))
+    """All runs of one to ``PIECE`` characters in a text."""
+    starts = F.when(text != "", F.sequence(F.lit(1), F.length(text))).otherwise(F.array().cast("array<int>"))
+    runs = lambda i: F.array(*(F.substr(text, i, F.lit(n)) for n in range(1, PIECE + 1)))
+    return F.flatten(F.transform(starts, runs))
+
+
+def length_piece(text: Column) -> Column:
+    """Stands for texts of this length; a mask of nothing but ``_`` fits them all."""
+    return F.concat(F.lit("_"), F.length(text).cast("string"))
+
+
+def key_pieces(key: Column) -> Column:
+    """All pieces under which a mask that fits this search key can stand."""
+    key = F.lower(key)
+    return F.array_distinct(F.concat(text_pieces(key), F.array(F.lit(""), length_piece(key))))
 
 
 def mask_pieces(rules: DataFrame) -> DataFrame:
-    """``rules`` with ``_piece``: a piece of literal text that every match of the mask contains.
+    """``rules`` with ``_piece``: a piece that every search key which fits the mask has.
 
-    Of a mask's pieces, one of letters and digits that few masks share tells most.
-    Masks without three literal characters in a row have none.
+    Of a mask's pieces the longest tell most, then those of letters and digits, then those
+    that few masks share.  A mask without literal characters stands under the length it
+    fits, or under the empty piece, which all keys have, if it fits many lengths.
     """
-    literals = F.split(F.lower(F.col("summary_mask")), "[%_]", -1)
-    pieces = rules.select("rule_id", F.explode(F.flatten(F.transform(literals, text_pieces))).alias("_piece"))
-    shared = pieces.groupBy("_piece").agg(F.countDistinct("rule_id").alias("_masks"))
-    rank = F.struct(F.col("_piece").rlike(r"[\s\p{Punct}]"), "_masks", "_piece")
-    chosen = pieces.join(shared, "_piece").groupBy("rule_id").agg(F.min(rank)["_piece"].alias("_piece"))
-    return rules.join(chosen, "rule_id", "left")
+    mask = F.lower(F.col("summary_mask"))
+    of_text = F.array_distinct(F.flatten(F.transform(F.split(mask, "[%_]", -1), text_pieces)))
+    wild = F.array(F.when(F.contains(mask, F.lit("%")) | (mask == ""), F.lit("")).otherwise(length_piece(mask)))
+    pieces = rules.where("summary_mask IS NOT NULL").select(
+        F.struct(*rules.columns).alias("_rule"), F.explode(F.when(F.size(of_text) > 0, of_text).otherwise(wild)).alias("_piece")
+    )
+    masks = F.count(F.lit(1)).over(Window.partitionBy("_piece"))
+    rank = F.struct(-F.length("_piece"), F.col("_piece").rlike(r"[\s\p{Punct}]"), masks, "_piece")
+    chosen = pieces.withColumn("_rank", rank).groupBy("_rule.rule_id").agg(F.min_by(F.struct("_rule", "_piece"), "_rank").alias("_m"))
+    return chosen.select("_m._rule.*", "_m._piece")
 
 
 def match_rules(tags: DataFrame, rules: DataFrame, how: str = "inner") -> DataFrame:
     """Tags joined to the active rules whose mask fits their whole search key.
 
     Distinct search keys are matched once.  Keys and masks meet in an equi-join on
-    pieces of literal text, which Spark can broadcast or shuffle, and LIKE confirms
-    each candidate.  Masks without such a piece (``%``) are tested against every key;
-    they must be few.
+    pieces of text, which Spark can broadcast or shuffle, and LIKE confirms each candidate.
     """
-    masks = mask_pieces(
-        rules.select(
-            "rule_id",
-            F.col("project").alias("rule_project"),
-            "summary_mask",
-            literal_backslashes(F.col("summary_mask")).alias("_pattern"),
-        )
+    rules = rules.select(
+        "rule_id",
+        F.col("project").alias("rule_project"),
+        "summary_mask",
+        literal_backslashes(F.col("summary_mask")).alias("_pattern"),
     )
+    masks = mask_pieces(rules)
+    if rules.limit(DEFAULT_MAX_ROWS + 1).count() <= DEFAULT_MAX_ROWS:
+        # One row for each rule.
+        masks = F.broadcast(masks)
     keys = tags.select("search_key").distinct()
-    fits = F.ilike(F.col("search_key"), F.col("_pattern"))
-    by_piece = keys.select("search_key", F.explode(text_pieces(F.lower("search_key"))).alias("_piece")).join(
-        masks.where(F.col("_piece").isNotNull()), "_piece"
-    )
-    loose = masks.where(F.col("_piece").isNull() & F.col("_pattern").isNotNull())
-    if loose.limit(MOST_LOOSE_MASKS + 1).count() > MOST_LOOSE_MASKS:
-        raise ValueError(f"more than {MOST_LOOSE_MASKS} rule masks lack {PIECE} literal characters in a row")
-    found = ["search_key", "rule_id", "rule_project"]
-    matches = by_piece.where(fits).select(found).unionAll(keys.join(F.broadcast(loose), fits).select(found))
+    by_piece = keys.select("search_key", F.explode(key_pieces(F.col("search_key"))).alias("_piece")).join(masks, "_piece")
+    matches = by_piece.where(F.ilike(F.col("search_key"), F.col("_pattern"))).select("search_key", "rule_id", "rule_project")
     return tags.join(matches, "search_key", how).select(*tags.columns, "rule_id", "rule_project")
 
 
