@@ -98,6 +98,12 @@ def test_near_duplicates_match_all_pairs(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted({c for _, _, c in expected})
 
 
+def test_a_row_with_an_id_outlives_its_copy_without_one(spark):
+    text = sentence(random.Random(3), 40)
+    docs = spark.createDataFrame([(None, text, None, None, 0), (7, text, None, None, 0), (9, text, None, None, 0)], SCHEMA)
+    assert [r["doc_id"] for r in simhash.without_near_duplicates(docs).collect()] == [7]
+
+
 @pytest.mark.parametrize(("radius", "slice_size"), [(2, 2_000), (2, 3), (3, 5), (0, 10)])
 def test_links_connect_what_all_pairs_connect(spark, radius, slice_size):
     rng = random.Random(radius)
@@ -178,18 +184,23 @@ def test_repeated_lines_stay_once(spark):
 
 def test_short_passages_go_whole_from_any_surroundings(spark):
     rng = random.Random(31)
-    rows, passages = [], []
+    rows, passages, left = [], [], {}
     for i in range(40):
         words = rng.randint(50, 90)
         n = rng.randint(3, 7)
         passages.append([sentence(rng, words // n + (k < words % n)) for k in range(n)])
         for copy in range(2):
-            around = [[sentence(rng, rng.randint(5, 20)) for _ in range(rng.randint(0, 9))] for _ in range(2)]
-            rows.append((2 * i + copy, "\n".join([*around[0], *passages[i], *around[1]]), "", "", 0))
+            # Indentation, as in code and lists, stays with its line.
+            indent = lambda: " " * rng.randint(0, 8)
+            around = [
+                "".join(indent() + sentence(rng, rng.randint(5, 20)) + "\n" for _ in range(rng.randint(0, 9))) for _ in range(2)
+            ]
+            rows.append((2 * i + copy, around[0] + "\n".join(passages[i]) + "\n" + around[1], "", "", 0))
+            left[2 * i + copy] = "".join(around)
     kept = {r["row"]["doc_id"]: r["kept"] for r in line_dedup.remove_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
-    for i, passage in enumerate(passages):
+    for i in range(len(passages)):
         assert kept[2 * i] == rows[2 * i][1]
-        assert not any(line in kept[2 * i + 1].split("\n") for line in passage)
+        assert kept[2 * i + 1] == left[2 * i + 1]
 
 
 def test_null_texts_stay_null(spark):

@@ -23,11 +23,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from worklog.llm.documents import read_table, with_text_columns
+from worklog.llm.documents import materialized, read_table, with_text_columns
 
 PASSAGE_WORDS = 128
 #: Labelled documents that training reads at most.
 TRAINING_DOCS = 4_000
+#: Most memory that the features of their passages take on the driver.
+TRAINING_BYTES = 64_000_000
 
 KINDS = 8
 
@@ -151,7 +153,8 @@ def train(features: list[np.ndarray], labels: list[int], steps: int = 400, hidde
 def training_sample(docs: DataFrame, labels: DataFrame, target: str, most: int) -> tuple[list[np.ndarray], list[int]]:
     """Passage features and labels of at most ``most`` labelled documents, chosen by the hash of their id.
 
-    A document that carries both labels teaches nothing and is left out.
+    A document that carries both labels teaches nothing and is left out.  So are those
+    with which the passages would take more than ``TRAINING_BYTES``; no text is cut.
     """
     agreed = (
         labels.where(F.col(target).isin(0, 1) & F.col("doc_id").isNotNull())
@@ -163,7 +166,15 @@ def training_sample(docs: DataFrame, labels: DataFrame, target: str, most: int)
     fields = T.StructType([T.StructField("x", T.BinaryType())])
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])
     found = with_text_columns(texts, fields, lambda: lambda t: (document_features(t).tobytes(),))
-    rows = found.select("label", "x").orderBy("doc_id").collect()
+    found = materialized(found.select("doc_id", "label", "x"), "training-passages")
+    sizes = found.select("doc_id", F.length("x").alias("n")).orderBy(F.xxhash64("doc_id"), "doc_id").collect()
+    # Whole documents, as long as their passages fit.
+    fitting, room = [], TRAINING_BYTES
+    for r in sizes:
+        if r["n"] <= room:
+            fitting.append(r["doc_id"])
+            room -= r["n"]
+    rows = found.where(F.col("doc_id").isin(fitting)).orderBy("doc_id").collect()
     return [np.frombuffer(r["x"], np.float32).reshape(-1, N_FEATURES) for r in rows], [r["label"] for r in rows]
 
 

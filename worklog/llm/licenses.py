@@ -27,10 +27,13 @@ from worklog.llm.documents import alnum_words, known_word_counts, read_table, wi
 
 @dataclass(frozen=True)
 class Template:
+    """A notice; ``needed`` are words without which a block is another notice, however much it shares."""
+
     label: str
     text: str
     threshold: float = 0.8
     in_order: bool = False
+    needed: str = ""
 
 
 #: Names by which texts mention a license.
@@ -42,7 +45,9 @@ PHRASES = (
 
 #: Opening sentences of common license notices.
 NOTICES = (
-    Template("agpl", "GNU Affero General Public License as published by the Free Software Foundation"),
+    Template(
+        "agpl", "GNU Affero General Public License as published by the Free Software Foundation", needed="Affero"
+    ),
     Template(
         "apache-notice",
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in "
@@ -97,6 +102,7 @@ class Prepared:
     prefix: frozenset[bytes]
     least: int
     in_order: bool
+    needed: frozenset[bytes]
 
 
 def prepare(template: Template, uses: dict[bytes, int]) -> Prepared:
@@ -104,7 +110,8 @@ def prepare(template: Template, uses: dict[bytes, int]) -> Prepared:
     rarest_first = sorted(set(words), key=lambda w: (uses[w], w))
     least = max(1, math.ceil(template.threshold * len(rarest_first) - 1e-9))
     prefix = frozenset(rarest_first[: len(rarest_first) - least + 1])
-    return Prepared(template.label, words, frozenset(words), prefix, least, template.in_order)
+    needed = frozenset(alnum_words(template.needed))
+    return Prepared(template.label, words, frozenset(words), prefix, least, template.in_order, needed)
 
 
 def matches(words: list[bytes], places: dict[bytes, list[int]], template: Prepared) -> list[tuple[int, int, float]]:
@@ -138,7 +145,7 @@ def matches(words: list[bytes], places: dict[bytes, list[int]], template: Prepar
                         del held[gone]
                 if new in template.distinct:
                     held[new] += 1
-            if len(held) < template.least:
+            if len(held) < template.least or not template.needed <= held.keys():
                 continue
             if template.in_order:
                 if words[start : start + size] == template.words:

@@ -33,6 +33,8 @@ RUN_CHARS = 60
 WINDOW_LINES = 2
 
 SENTENCE = re.compile(r"(?<=[.!?]) ")
+#: What ends a line behind its last word, or the blank behind a sentence.
+LINE_END = re.compile(r" *\n| ?")
 
 
 def lines_of(text: str) -> list[str]:
@@ -160,13 +162,11 @@ def joined(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 def cut_out(text: str, spans: list[tuple[int, int]]) -> str:
-    """``text`` without ``spans`` (in order) and without the white space behind each of them."""
+    """``text`` without ``spans`` (in order), each up to the end of its last line; what follows keeps its indentation."""
     kept, at = [], 0
     for start, end in spans:
         kept.append(text[at:start])
-        at = end
-        while at < len(text) and text[at] in " \n":
-            at += 1
+        at = LINE_END.match(text, end).end()
     return "".join([*kept, text[at:]])
 
 

@@ -17,6 +17,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from worklog.llm.documents import materialized, read_table
+from worklog.session import run_folder
+from worklog.sources.versions import latest_version, version_path
+
+LEDGER = "blob binary, rules array<string>, spans array<struct<start: bigint, place: int, end: bigint, rule: string>>"
 
 
 @dataclass(frozen=True)
@@ -126,18 +130,30 @@ def find_secrets(docs: DataFrame, ledger: DataFrame, rules: tuple[Rule, ...] = R
     repeated rows each get the findings of their text; an empty table gives an empty one.
     """
     kinds = F.create_map(*(F.lit(x) for r in rules for x in (r.name, r.kind)))
+    # The ledger may have been written for rules in another order.
+    places = F.create_map(*(F.lit(x) for i, r in enumerate(rules) for x in (r.name, i)))
     found = ledger.where("size(spans) > 0").select("blob", F.explode("spans").alias("span"))
     found = found.withColumn("kind", kinds[F.col("span.rule")]).where("kind IS NOT NULL").groupBy("blob")
-    found = found.agg(F.sort_array(F.collect_set(F.struct("span.start", "span.place", "span.end", "kind"))).alias("spans"))
+    found = found.agg(F.sort_array(F.collect_set(F.struct("span.start", places[F.col("span.rule")].alias("place"), "span.end", "kind"))).alias("spans"))
     held = docs.select("doc_id", blob_of().alias("blob")).join(found, "blob", "left")
     empty = F.array().cast("array<struct<start: bigint, place: int, end: bigint, kind: string>>")
     return held.select("doc_id", F.coalesce("spans", empty).alias("spans"))
 
 
+def scan_into(docs: DataFrame, path: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """Scan what the ledger stored under ``path`` has not seen, add it there, and return the whole ledger."""
+    spark = docs.sparkSession
+    known = latest_version(spark, path)
+    ledger = spark.read.schema(LEDGER).parquet(f"{path}/version=*") if known else None
+    number = int(known.rsplit("=", 1)[1]) + 1 if known else 0
+    scan_new_blobs(docs, ledger, rules).write.mode("overwrite").parquet(version_path(path, number))
+    return spark.read.schema(LEDGER).parquet(f"{path}/version=*")
+
+
 def secret_scan_job(spark: SparkSession, root: str) -> DataFrame:
     """Credentials in every document: how many of each base kind, and where all of them stand."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    found = find_secrets(docs, materialized(scan_new_blobs(docs), "secret-ledger"))
+    found = find_secrets(docs, scan_into(docs, run_folder(spark, "secret-ledger")))
     base = F.filter("spans", lambda s: s["place"] < len(BASE_RULES))
     written = lambda spans: F.array_join(
         F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ","

@@ -201,8 +201,12 @@ def near_duplicates(
 def without_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """One row of each group of near duplicates: the one with the smallest ``doc_id``, the first written among equals."""
-    numbered = docs.select(F.struct("doc_id", F.monotonically_increasing_id().alias("row")).alias("id"), F.struct("*").alias("row"), "text")
+    """One row of each group of near duplicates: the one with the smallest ``doc_id``, the first written among equals.
+
+    Rows without a ``doc_id`` come after all others.
+    """
+    unnamed = F.col("doc_id").isNull().alias("unnamed")
+    numbered = docs.select(F.struct(unnamed, "doc_id", F.monotonically_increasing_id().alias("row")).alias("id"), F.struct("*").alias("row"), "text")
     numbered = materialized(numbered, "simhash-rows")
     groups = near_duplicates(numbered, shingle_words, max_distance, "id")
     extra = groups.where("id != component_id").select("id")
