@@ -17,8 +17,11 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,8 +32,8 @@ from worklog.llm.documents import materialized, read_table
 LONG_LINE = 160
 #: Characters, without the white space around lines, from which on every repeated run of lines is found.
 RUN_CHARS = 60
-#: Lines in the rolling hash.
-WINDOW_LINES = 2
+#: Factor and size of the rolling hash.
+MIX, SPAN = 0x9E3779B97F4A7C15, 1 << 64
 
 SENTENCE = re.compile(r"(?<=[.!?]) ")
 #: What ends a line behind its last word, or the blank behind a sentence.
@@ -56,13 +59,10 @@ def chunk_ends(lines: list[str]) -> list[int]:
     So chunks have two lines or more without counting from the last end, which would
     carry a shift along.
     """
-    hashes = [xxhash.xxh64_intdigest(line.strip().encode("utf-8", "replace")) for line in lines]
-    rolling = []
-    for i in range(1, len(lines) + 1):
-        value = 0
-        for h in hashes[max(0, i - WINDOW_LINES) : i]:
-            value = (value * 0x9E3779B97F4A7C15 + h) % (1 << 64)
-        rolling.append(value ^ value >> 32)
+    hashes = [0, *(xxhash.xxh64_intdigest(line.strip()) for line in lines)]
+    # Each line weighs with the one before it.
+    rolling = [(before * MIX + own) % SPAN for before, own in zip(hashes, hashes[1:], strict=False)]
+    rolling = [value ^ value >> 32 for value in rolling]
     ends = [i for i in range(2, len(lines) - 1) if rolling[i - 2] > rolling[i - 1] < rolling[i]]
     return [*ends, len(lines)] if lines else []
 
@@ -120,30 +120,41 @@ def runs_of(text: str) -> list[tuple[int, int, int, int]]:
             latest[run] = [start, start + len(run), start + len(run), run]
             found.append(latest[run])
     digest = xxhash.xxh3_64_intdigest
-    return [(start, end, stop, digest(run.encode("utf-8", "replace"))) for start, end, stop, run in found]
+    return [(start, end, stop, digest(run)) for start, end, stop, run in found]
 
 
 def _run_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [runs_of(text.as_py() or "") for text in batch.column("text")]
-        row = pa.array([i for i, runs in enumerate(found) for _ in runs], pa.int64())
-        of = lambda i, kind: pa.array([r[i] for runs in found for r in runs], kind)
+        found = [runs_of(text or "") for text in batch.column("text").to_pylist()]
+        row = np.repeat(np.arange(len(found)), [len(runs) for runs in found])
+        start, end, stop, digest = zip(*chain.from_iterable(found), strict=True) if len(row) else [()] * 4
         yield pa.RecordBatch.from_arrays(
             [
-                batch.column("key").take(row),
-                *(of(i, pa.int32()) for i in range(3)),
-                of(3, pa.uint64()).view(pa.int64()),
+                batch.column("key").take(pa.array(row)),
+                *(pa.array(places, pa.int32()) for places in (start, end, stop)),
+                pa.array(np.array(digest, np.uint64).view(np.int64)),
             ],
             names=["key", "start", "end", "stop", "digest"],
         )
 
 
+def _spans(batch: pa.RecordBatch, *fields: str) -> Iterator[list[tuple]]:
+    """The given fields of each row's ``spans``; none where these are null."""
+    spans = batch.column("spans")
+    flat = spans.flatten()
+    rows = list(zip(*(flat.field(f).to_pylist() for f in fields), strict=True))
+    at = 0
+    for n in pc.fill_null(pc.list_value_length(spans), 0).to_pylist():
+        yield rows[at : at + n]
+        at += n
+
+
 def _texts_of_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The digest and the text of each run in ``spans``."""
     for batch in batches:
         texts = batch.column("row").field("text").to_pylist()
-        spans = batch.column("spans").to_pylist()
-        found = {(s["digest"], t[s["start"] : s["end"]]) for t, of_row in zip(texts, spans, strict=True) for s in of_row}
+        spans = _spans(batch, "start", "end", "digest")
+        found = {(digest, t[start:end]) for t, of_row in zip(texts, spans, strict=True) for start, end, digest in of_row}
         yield pa.RecordBatch.from_arrays(
             [pa.array([d for d, _ in found], pa.int64()), pa.array([r for _, r in found], pa.string())],
             names=["digest", "run"],
@@ -173,7 +184,7 @@ def cut_out(text: str, spans: list[tuple[int, int]]) -> str:
 def _without_spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = batch.column("row").field("text").to_pylist()
-        spans = [joined([(s["start"], s["end"]) for s in of_row or ()]) for of_row in batch.column("spans").to_pylist()]
+        spans = [joined(of_row) for of_row in _spans(batch, "start", "end")]
         kept = [cut_out(t, s) if s else t for t, s in zip(texts, spans, strict=True)]
         yield pa.RecordBatch.from_arrays(
             [batch.column("row"), pa.array(kept, pa.string()), pa.array([len(s) for s in spans], pa.int64())],
