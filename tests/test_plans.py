@@ -58,9 +58,10 @@ def test_no_python_and_no_cartesian_product(spark, sf001, name):
         assert "NestedLoopJoin" not in plan, f"{name} plans a nested-loop join"
 
 
-def test_rule_matching_is_the_only_nested_loop_join_and_broadcasts_rules(spark, sf001):
+def test_rule_matching_tests_no_pair_of_key_and_mask(spark, sf001):
     plan = plan_of(cls.classification(spark, sf001))
-    assert "BroadcastNestedLoopJoin" in plan
+    assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+    assert "BroadcastHashJoin" in plan
 
 
 def test_week_for_date_pushes_the_date_filter_into_the_scan(spark, sf001):
