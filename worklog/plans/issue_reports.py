@@ -1,4 +1,4 @@
-"""Reports on how issues move: time open, weekly backlog, and tickets without a journal heading."""
+"""Reports on how issues move: time open, waits by status, weekly backlog, and tickets without a journal heading."""
 
 from __future__ import annotations
 
@@ -120,6 +120,28 @@ def journal_missing_tickets(journals: DataFrame, t: Tracker, titles: DataFrame,
 # --- jobs ---------------------------------------------------------------------------
 
 
+def project_status_waits(history: DataFrame, issues: DataFrame, projects: DataFrame) -> DataFrame:
+    """Per tracker project and status: stays that ended, stays still running, and how long the ended ones took.
+
+    A stay is an unbroken run of an issue's changes with one status.  The median is
+    approximate, to a ten-thousandth of the stays.
+    """
+    in_order = Window.partitionBy("bug_id").orderBy("changed_at", "id")
+    changes = history.dropDuplicates(["id"]).withColumn("before", F.lag("status").over(in_order))
+    stays = changes.where(F.col("before").isNull() | (F.col("before") != F.col("status")))
+    seconds = F.lead("changed_at").over(in_order) - F.col("changed_at")
+    stays = stays.select(F.col("bug_id").alias("id"), "status", seconds.alias("seconds"))
+    waits = stays.join(issues.select("id", "project_id"), "id").groupBy("project_id", "status").agg(
+        F.count("seconds").alias("finished"),
+        F.count(F.when(F.col("seconds").isNull(), 1)).alias("running"),
+        F.percentile_approx("seconds", 0.5).cast("double").alias("median_seconds"),
+    )
+    names = projects.select(F.col("id").alias("project_id"), F.col("name").alias("project_name"))
+    return waits.join(names, "project_id", "left").select(
+        "project_id", "status", "project_name", "finished", "running", "median_seconds"
+    )
+
+
 def issue_turnaround_job(spark: SparkSession, root: str) -> DataFrame:
     """How long each issue was open until 2024-07-01, when it was closed, reopenings and handlers."""
     use_utc(spark)
@@ -138,3 +160,10 @@ def journal_missing_tickets_job(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     journals = tsj.journal_rows(spark, root)
     return journal_missing_tickets(journals, Tracker(spark, root), cls.titles(spark, root), cls.active(spark, root))
+
+
+def project_status_waits_job(spark: SparkSession, root: str) -> DataFrame:
+    """Where issues wait, by project and status."""
+    use_utc(spark)
+    t = Tracker(spark, root)
+    return project_status_waits(read_table(spark, root, "issue_history"), t.issues, t.projects)

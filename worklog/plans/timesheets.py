@@ -99,8 +99,8 @@ def journal_file_quarantine_job(spark: SparkSession, root: str) -> DataFrame:
 def journal_lines_job(spark: SparkSession, root: str) -> DataFrame:
     """Every line of every journal, numbered from 1 after CR removal."""
     use_utc(spark)
-    lines = jt.journal_lines(journal_rows(spark, root))
-    return lines.dropDuplicates(["author", "journal_date", "line_no"])
+    # Repeated files go before their lines are split.
+    return jt.journal_lines(js.journal_scan(journal_files(spark, root)))
 
 
 def journal_tokens_job(spark: SparkSession, root: str) -> DataFrame:
@@ -230,29 +230,68 @@ def missing_journal_days_job(spark: SparkSession, root: str) -> DataFrame:
     return out.select("author", "missing_date", F.coalesce("_other", F.lit(False)).alias("has_other_file"))
 
 
+def malformed_time_entries(journals: DataFrame) -> DataFrame:
+    """Headings that yield no entry, and entries whose hours are not a plain number.
+
+    Each heading is judged by the two tokens after it, inside the journal's row.  A
+    heading followed by a time of exactly 0 is in order.
+    """
+    tokens = journals.select("author", "journal_date", jt.token_array().alias("tokens"))
+    with_next = lambda t, i: F.struct(t.alias("h"), F.get("tokens", i + 1).alias("t"), F.get("tokens", i + 2).alias("p"))
+    headings = F.filter(F.transform("tokens", with_next), lambda x: x["h"]["kind"] == "heading")
+    found = tokens.select("author", "journal_date", F.explode(headings).alias("x"))
+    timed = F.coalesce(F.col("x.t.kind") == "time", F.lit(False))
+    complete = timed & F.coalesce(F.col("x.p.kind") == "project", F.lit(False))
+    reason = F.when(timed & (F.col("x.t.value") == jt.ZERO_HOURS_TEXT), F.lit(None)).when(
+        ~complete, F.lit("incomplete")
+    ).when(~F.col("x.t.value").rlike(jt.HOURS_WHOLE_PATTERN), F.lit("unparsed_hours"))
+    rows = found.select(
+        "author",
+        "journal_date",
+        F.col("x.h.seq").alias("seq"),
+        F.col("x.h.key").alias("heading"),
+        reason.alias("reason"),
+        F.when(complete, F.col("x.t.value")).alias("hours_text"),
+    )
+    return rows.where("reason IS NOT NULL").dropDuplicates(["author", "journal_date", "seq"])
+
+
 def malformed_time_entries_job(spark: SparkSession, root: str) -> DataFrame:
-    """Headings that yield no entry, and entries whose hours are not a plain number."""
+    """What authors should mend in their journals."""
     use_utc(spark)
-    journals = journal_rows(spark, root)
-    tokens = jt.journal_tokens(journals).dropDuplicates(["author", "journal_date", "seq"])
-    nxt = tokens.select("author", "journal_date", (F.col("seq") - 1).alias("seq"),
-                        F.col("kind").alias("_k1"), F.col("value").alias("_v1"))
-    nxt2 = tokens.select("author", "journal_date", (F.col("seq") - 2).alias("seq"), F.col("kind").alias("_k2"))
-    heads = (
-        tokens.where(F.col("kind") == "heading")
-        .join(nxt, ["author", "journal_date", "seq"], "left")
-        .join(nxt2, ["author", "journal_date", "seq"], "left")
-    )
-    zero = (F.col("_k1") == "time") & (F.col("_v1") == jt.ZERO_HOURS_TEXT)
-    complete = (F.col("_k1") == "time") & F.coalesce(F.col("_k2") == "project", F.lit(False))
-    incomplete = heads.where(~F.coalesce(complete, F.lit(False)) & ~F.coalesce(zero, F.lit(False))).select(
-        "author", "journal_date", "seq", F.col("key").alias("heading"),
-        F.lit("incomplete").alias("reason"), F.lit(None).cast("string").alias("hours_text"),
-    )
-    unparsed = entries_of(journals).where(~F.col("hours_text").rlike(jt.HOURS_WHOLE_PATTERN)).select(
-        "author", "journal_date", "seq", "heading", F.lit("unparsed_hours").alias("reason"), "hours_text"
+    return malformed_time_entries(journal_rows(spark, root))
+
+
+def timesheet_corrections(files: DataFrame) -> DataFrame:
+    """Per author, week and project: hours saved after the week's timesheet was made, next to those in time.
+
+    The timesheet is made when the week's Saturday ends; a journal last saved at that
+    moment or later is late with all of its entries.
+    """
+    journals = js.classify_journal_files(files).where(F.col("reason").isNull())
+    made = F.timestamp_add("DAY", F.lit(7), week_start("journal_date").cast("timestamp"))
+    late = journals.where(F.col("modified_at") >= made).select("author", "journal_date").distinct()
+    days = project_days_of(js.journal_rows(files)).join(late.withColumn("late", F.lit(True)), ["author", "journal_date"], "left")
+    hours = lambda which: F.coalesce(F.sum(F.when(which, F.col("hours"))), F.lit(0)).cast("decimal(18,4)")
+    # One author's late days of a week.
+    headings = F.array_sort(F.collect_list(F.when(F.col("late"), F.struct("journal_date", "headings"))))
+    return (
+        days.groupBy("author", "week_start", "project")
+        .agg(
+            hours(F.col("late").isNull()).alias("reported_hours"),
+            hours(F.col("late")).alias("late_hours"),
+            F.array_join(F.transform(headings, lambda x: x["headings"]), ts.HEADING_SEPARATOR).alias("headings"),
+            F.max("late").alias("late"),
+        )
+        .where("late")
+        .drop("late")
     )
-    return incomplete.unionByName(unparsed)
+
+
+def timesheet_corrections_job(spark: SparkSession, root: str) -> DataFrame:
+    """Hours that came after their week's timesheet, so that they can still be reported."""
+    use_utc(spark)
+    return timesheet_corrections(journal_files(spark, root))
 
 
 def monthly_project_hours_job(spark: SparkSession, root: str) -> DataFrame:
