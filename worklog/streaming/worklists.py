@@ -172,14 +172,15 @@ def refresh_worklists(
         versions.written(touched, batch_id)
         state = spark.read.schema(changed.schema).parquet(version_path(touched, batch_id))
         if batch_id > 0:
-            state = greatest(state_before(spark, checkpoint, batch_id).unionByName(state))
-        state = state.persist()
-        tables = Tracker(spark, root)
-        tracker = Tracker(spark, root, frames={"issues": changed_issues(tables.issues, state)})
+            # Read by several lookups below.
+            state = greatest(state_before(spark, checkpoint, batch_id).unionByName(state)).persist()
+        tracker = Tracker(spark, root)
+        if changes_stream is not None:
+            tracker = Tracker(spark, root, frames={"issues": changed_issues(tracker.issues, state)})
         lists = {
             "assigned": wl.assigned_worklist(tracker, newest_notes=newest_notes(state)),
             "reminders": wl.reminder_worklist(
-                tracker, newest_reminders=newest_reminders(state, tables.users), last_notes=last_notes(state)
+                tracker, newest_reminders=newest_reminders(state, tracker.users), last_notes=last_notes(state)
             ),
         }
         for name, rows in lists.items():
@@ -189,7 +190,8 @@ def refresh_worklists(
             write_worklist(stored.orderBy("username", "position"), version_path(snapshots, batch_id))
             versions.written(current, batch_id)
             versions.written(snapshots, batch_id)
-        state.unpersist()
+        if batch_id > 0:
+            state.unpersist()
 
     kept = greatest(entries.unionByName(clock_entries(spark)))
     return bt.start(kept, on_batch, checkpoint, refresh, output_mode="update")
