@@ -1,160 +1,118 @@
-"""Suggest a timesheet project for ticket titles the rules leave unmapped.
+"""Suggests a timesheet project for new bookings and for titles that no rule maps.
 
-Training examples are titles whose ticket has logged journal hours; a title's
-label is the project its ticket logged the most hours to (ties to the smaller
-name).  Features are the lower-cased words of the subject and the ticket id.  The model is a
-multinomial naive Bayes over (word, project) counts with additive smoothing:
+It learns from earlier bookings what each feature of a title tells: its tags, its words
+and its pairs of neighbouring words, which also hold the names of customers.  Most of a
+title's features say little, and one says nearly all.  So a title gets the project of its
+most telling feature alone, the one with the largest share
 
-    score(title, p) = log prior(p) + sum over words w of log P(w | p)
+    bookings with the feature on its most frequent project / (bookings with it + DOUBT)
 
-All counting is grouped aggregation; scoring joins each title's words to the
-word-project counts and sums per (title, project); only labels sharing a word
-with the title compete.  The vocabulary and the word-project counts grow with
-the data and are joined, never collected; only three scalars (vocabulary size,
-training count and the most frequent label) come back to the driver.
+instead of a sum over all of them, by which many weak hints would outvote a customer's name.
+
+Features are counted and compared by grouped aggregations and one join; only the most
+frequent project, for titles without a known feature, comes back to Spark's driver.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from worklog.operators.bookings import booked_on_projects, words_of
+from worklog.operators.classify import EN_DASH, LABEL_SEPARATOR, UNKNOWN_PROJECT
 from worklog.operators.sizing import small_side
 from worklog.plans import classification as cls
-from worklog.plans import crossref
-from worklog.session import use_utc
-
-WORD_PATTERN = r"[^\p{L}\p{N}]+"
-# Additive smoothing; 20 was the best of 1, 5, 20 and 100 in 5-fold
-# cross-validation over titles.  Strong smoothing keeps the suggestion on the
-# most frequent project unless a title's words clearly point elsewhere.
-SMOOTHING = 20.0
-TICKET_FEATURE_PREFIX = "ticket:"
-
-
-def title_words(classified: DataFrame) -> DataFrame:
-    """Features of every title: its lower-cased subject words and its ticket id.
-
-    Titles of one ticket often differ in wording, so the ticket id (as the
-    feature 'ticket:<padded id>') carries what earlier titles of that ticket
-    logged.
-    """
-    words = F.split(F.lower(F.col("subject")), WORD_PATTERN, -1)
-    features = F.concat(words, F.array(F.concat(F.lit(TICKET_FEATURE_PREFIX), F.col("ticket_id"))))
-    return (
-        classified.select("title_id", F.explode(features).alias("word"))
-        .where(F.col("word") != "")
-        .distinct()
+from worklog.session import run_folder, use_utc
+from worklog.sources.tables import read_table
+
+#: Bookings from this time on are suggested for, not learned from.
+LEARNED_BEFORE = dt.datetime(2024, 5, 1)
+#: Counts against features that few bookings have.
+DOUBT = 2
+#: The ticket id at the start of a title.
+TICKET_HEAD = r"^[^1-9]*+[0-9]++ *[:-] *"
+
+
+def title_features(titles: DataFrame) -> DataFrame:
+    """(key, feature): the tags, words and pairs of words of each title (key, title)."""
+    text = F.regexp_replace(F.replace(F.coalesce("title", F.lit("")), F.lit(EN_DASH), F.lit("-")), TICKET_HEAD, "")
+    parts = titles.select("key", F.split(text, "-", 2).alias("parts"))
+    parts = parts.select(
+        "key",
+        F.filter(F.transform(F.split(F.col("parts")[0], ","), lambda t: F.lower(F.trim(t))), lambda t: t != "").alias("tags"),
+        words_of(F.element_at("parts", -1)).alias("words"),
     )
-
-
-def logged_project_per_ticket(entries: DataFrame) -> DataFrame:
-    """The project each ticket logged most hours to (ties to the smaller name)."""
-    per = entries.groupBy("ticket", "project").agg(F.sum("hours").alias("_h"))
-    best = per.groupBy("ticket").agg(F.min(F.struct((-F.col("_h")).alias("_neg"), "project")).alias("_m"))
-    return best.select(F.col("ticket").alias("ticket_id"), F.col("_m.project").alias("logged_project"))
-
-
-def training_titles(classified: DataFrame, entries: DataFrame) -> DataFrame:
-    """(title_id, label) for titles whose ticket has logged hours."""
-    return classified.join(logged_project_per_ticket(entries), "ticket_id", "inner").select(
-        "title_id", F.col("logged_project").alias("label")
+    named = lambda kind, values: F.transform(values, lambda v: F.concat(F.lit(kind + ":"), v))
+    pairs = F.zip_with("words", F.slice("words", F.lit(2), F.size("words")), lambda a, b: F.concat(a, F.lit(" "), b))
+    features = F.concat(
+        named("word", F.col("words")),
+        # The last word has no neighbour.
+        named("pair", F.filter(pairs, lambda p: p.isNotNull())),
+        named("tag", F.col("tags")),
+        named("first tag", F.slice("tags", 1, 1)),
     )
+    return parts.select("key", F.explode(F.array_distinct(features)).alias("feature"))
 
 
-def fit(words: DataFrame, labels: DataFrame, smoothing: float = SMOOTHING) -> tuple[DataFrame, DataFrame]:
-    """Word likelihoods (word, label, log_p, log_unseen) and priors (label, log_prior)."""
-    labelled = words.join(labels, "title_id", "inner")
-    # Two scalars (vocabulary size and number of training titles) come back as numbers.
-    vocab_size = labelled.select("word").distinct().count()
-    n_titles = labels.count()
-    per_label = labelled.groupBy("label").agg(F.count(F.lit(1)).alias("_n_words"))
-    priors = labels.groupBy("label").agg(
-        F.log(F.count(F.lit(1)) / F.lit(float(max(n_titles, 1)))).alias("log_prior")
-    )
-    denom = per_label.select(
-        "label", (F.col("_n_words") + F.lit(smoothing * vocab_size)).alias("_denom")
-    )
-    counts = labelled.groupBy("word", "label").agg(F.count(F.lit(1)).alias("_c"))
-    likelihood = counts.join(denom, "label").select(
-        "word", "label", F.log((F.col("_c") + F.lit(smoothing)) / F.col("_denom")).alias("log_p")
-    )
-    unseen = denom.select("label", F.log(F.lit(smoothing) / F.col("_denom")).alias("log_unseen"))
-    return likelihood, priors.join(unseen, "label")
+def telling_features(learned: DataFrame) -> DataFrame:
+    """(feature, share, project): what each feature of the bookings (key, title, project) speaks for."""
+    counts = title_features(learned.select(F.struct("key", "project").alias("key"), "title"))
+    counts = counts.groupBy("feature", "key.project").agg(F.count(F.lit(1)).alias("n"))
+    best = counts.groupBy("feature").agg(F.sum("n").alias("all"), F.max(F.struct("n", "project")).alias("top"))
+    return best.select("feature", (F.col("top.n") / (F.col("all") + DOUBT)).alias("share"), "top.project")
 
 
-def predict(words: DataFrame, likelihood: DataFrame, priors: DataFrame) -> DataFrame:
-    """Best label per title over all labels: (title_id, suggested_project, score, known_words).
+def suggest(titles: DataFrame, bookings: DataFrame) -> DataFrame:
+    """``titles`` (key, title) with the ``project`` that earlier ``bookings`` speak for.
 
-    score(p) = log_prior(p) + n * log_unseen(p) + sum over seen words (log_p - log_unseen).
-    Labels sharing a word with the title are scored per (title, label).  For the
-    others the score depends only on the title's word count n, so the best such
-    label is found once per n from a (label, n) table built by ``explode`` (its
-    size is labels x distinct word counts, independent of the number of titles).
+    Titles that share no feature with a booking, empty and missing ones among them, get
+    the most frequent project; without any booking on a project all get NULL.
     """
-    n_words = words.groupBy("title_id").agg(F.count(F.lit(1)).alias("_n"))
-    seen = words.join(likelihood, "word", "inner")
-    pri = small_side(priors, 100_000)
-    per = (
-        seen.join(pri, "label")
-        .groupBy("title_id", "label")
-        .agg(
-            F.sum(F.col("log_p") - F.col("log_unseen")).alias("_gain"),
-            F.count(F.lit(1)).alias("known_words"),
-            F.first("log_prior").alias("log_prior"),
-            F.first("log_unseen").alias("log_unseen"),
-        )
-        .join(n_words, "title_id")
-    )
-    scored = per.select(
-        "title_id",
-        "label",
-        "known_words",
-        (F.col("log_prior") + F.col("_n") * F.col("log_unseen") + F.col("_gain")).alias("score"),
-    )
-    w = Window.partitionBy("title_id").orderBy(F.desc("score"), F.asc("label"))
-    best_seen = scored.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
-
-    max_n = n_words.agg(F.max("_n")).first()[0] or 0
-    by_n = pri.select("label", "log_prior", "log_unseen", F.explode(F.sequence(F.lit(1), F.lit(max(max_n, 1)))).alias("_n"))
-    best_unseen = by_n.groupBy("_n").agg(
-        F.max(F.struct((F.col("log_prior") + F.col("_n") * F.col("log_unseen")).alias("score"), "label")).alias("_u")
-    )
-    cand = n_words.join(best_unseen, "_n").join(best_seen, "title_id", "left")
-    use_seen = F.col("score").isNotNull() & (F.col("score") >= F.col("_u.score"))
-    return cand.select(
-        "title_id",
-        F.when(use_seen, F.col("label")).otherwise(F.col("_u.label")).alias("suggested_project"),
-        F.when(use_seen, F.col("score")).otherwise(F.col("_u.score")).alias("score"),
-        F.when(use_seen, F.col("known_words")).otherwise(F.lit(0)).cast("bigint").alias("known_words"),
-    )
-
-
-def suggest_projects(spark: SparkSession, root: str) -> DataFrame:
-    """Suggestions for every title with no tag matched by an active rule."""
-    classified = cls.classification(spark, root)
-    words = title_words(classified)
-    labels = training_titles(classified, crossref.entries(spark, root))
-    likelihood, priors = fit(words, labels)
-    unmapped = classified.where(F.col("matched_tags") == 0)
-    suggestions = predict(title_words(unmapped), likelihood, priors)
-    # Titles sharing no word with the training titles get the most frequent label.
-    fallback = priors.orderBy(F.desc("log_prior"), F.asc("label")).select("label").first()
-    out = unmapped.select("title_id", "ticket_id", "subject", F.col("project").alias("rule_label")).join(
-        suggestions, "title_id", "left"
-    )
-    return out.select(
-        "title_id",
-        "ticket_id",
-        "subject",
-        "rule_label",
-        F.coalesce("suggested_project", F.lit(fallback[0] if fallback else None)).alias("suggested_project"),
-        "score",
-        F.coalesce("known_words", F.lit(0)).alias("known_words"),
-    )
+    learned = booked_on_projects(bookings)
+    # One spelling stands for all that differ in case or in spaces around them.
+    spellings = learned.groupBy("project_key").agg(F.min("project").alias("project"), F.count(F.lit(1)).alias("n"))
+    learned = learned.drop("project").join(small_side(spellings.drop("n")), "project_key")
+    learned = learned.select(F.col("booking_id").alias("key"), "title", "project")
+    frequent = spellings.orderBy(F.desc("n"), "project").first()
+    found = title_features(titles).join(telling_features(learned), "feature")
+    found = found.groupBy("key").agg(F.max(F.struct("share", "project")).alias("best"))
+    other = F.lit(frequent["project"] if frequent else None).cast("string")
+    return titles.join(found, "key", "left").select(*titles.columns, F.coalesce("best.project", other).alias("project"))
+
+
+def accuracy(suggested: DataFrame, bookings: DataFrame) -> DataFrame:
+    """One row: ``bookings`` on a project that have a suggestion (source, id, project), and how many it meets."""
+    booked = booked_on_projects(bookings).select(F.col("booking_id").alias("id"), "project_key")
+    met = F.lower(F.col("project")) == F.col("project_key")
+    both = suggested.where("source = 'booking'").join(booked, "id")
+    counted = both.agg(F.count(F.lit(1)).alias("bookings"), F.count_if(met).alias("correct"))
+    return counted.withColumn("accuracy", F.try_divide("correct", "bookings"))
+
+
+def unmapped_titles(spark: SparkSession, root: str) -> DataFrame:
+    """Ticket titles to which the rules give no project."""
+    items = F.split("project", LABEL_SEPARATOR)
+    unmapped = cls.classification(spark, root).where(F.forall(items, lambda i: i.isin("", UNKNOWN_PROJECT)))
+    return cls.titles(spark, root).join(unmapped.select("title_id"), "title_id", "left_semi")
 
 
 def ticket_project_suggester_job(spark: SparkSession, root: str) -> DataFrame:
-    """Suggested timesheet projects for titles the rules leave unmapped."""
+    """Suggested projects for bookings since May 2024 and for unmapped titles.
+
+    The accuracy on those bookings is written next to the suggestions.
+    """
     use_utc(spark)
-    return suggest_projects(spark, root)
+    folder = run_folder(spark, "ticket_project_suggester")
+    bookings = read_table(spark, root, "booked_titles")
+    earlier = F.col("booked_at") < F.lit(LEARNED_BEFORE)
+    later = bookings.where(~earlier)
+    key = lambda source, number: F.struct(F.lit(source).alias("source"), F.col(number).alias("id")).alias("key")
+    titles = later.select(key("booking", "booking_id"), "title").unionByName(
+        unmapped_titles(spark, root).select(key("title", "title_id"), "title")
+    )
+    suggest(titles, bookings.where(earlier)).select("key.*", "project").write.parquet(f"{folder}/suggestions")
+    suggested = spark.read.parquet(f"{folder}/suggestions")
+    accuracy(suggested, later).write.json(f"{folder}/accuracy")
+    return suggested

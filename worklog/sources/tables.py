@@ -61,6 +61,9 @@ SCHEMAS: dict[str, T.StructType] = {
         ("created_at", TS),
         ("modified_at", TS),
     ),
+    "booked_titles": _schema(
+        ("booking_id", LONG), ("author", STR), ("title", STR), ("project", STR), ("booked_at", TS)
+    ),
     "issue_history": _schema(
         ("id", LONG), ("bug_id", LONG), ("user_id", LONG), ("status", INT), ("handler_id", LONG), ("changed_at", LONG)
     ),
