@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -52,6 +53,20 @@ def test_shared_strings_match_plain_search(spark, monkeypatch, small):
     assert Counter((r[0], r[1], r[2], r[3], bytes(r[4])) for r in got.collect()) == without_shared(rows)
 
 
+@pytest.mark.parametrize("most", [4, 1_000])
+def test_a_common_start_is_dealt_to_several_buckets(monkeypatch, most):
+    monkeypatch.setattr(suffix_dedup, "MAX_RANGES", most)
+    rng = np.random.default_rng(5)
+    starts = np.sort(np.where(rng.random(50_000) < 0.4, 77, rng.integers(0, 1 << 60, 50_000)).astype(np.uint64))
+    anchors = rng.integers(0, 1 << 60, len(starts)).astype(np.uint64)
+    bounds, shares = suffix_dedup.ranges_of(starts[::10], 40)
+    assert shares.sum() == 40 and len(shares) == len(bounds) + 1
+    buckets = suffix_dedup.bucket_of(starts, anchors, bounds, shares)
+    assert np.bincount(buckets, minlength=40).max() < 4 * len(starts) / 40
+    # The same suffix start and anchor always meet.
+    assert (buckets == suffix_dedup.bucket_of(starts, anchors.copy(), bounds, shares)).all()
+
+
 def test_long_texts_are_cut_into_pieces_that_hold_each_string_once(monkeypatch):
     import pyarrow as pa
 

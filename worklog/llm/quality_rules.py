@@ -11,6 +11,7 @@ Everything runs as Spark expressions.
 from __future__ import annotations
 
 import time
+from statistics import median
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,10 @@ SPACE = r"[\x20\x09-\x0D]"
 SYMBOLS = r"[#*$%&|<>]"
 WINDOW = 5
 SAMPLE_TEXTS = 2_000
+#: Seconds that the slowest rule must take for costs to count, and how often each rule is timed.
+MEASURABLE = 0.3
+TIMINGS = 3
+MAX_REPEATS = 256
 
 #: Conditions that reject a document, over its text and the columns of ``with_text_statistics``.
 RULES = {
@@ -86,17 +91,24 @@ def by_rejections_per_cost(docs: DataFrame, rules: dict[str, str], sample_texts:
     sample = with_text_statistics(docs.select("text").sample(min(1.0, sample_texts / total), seed=11))
     sample = materialized(sample, "rule-sample")
 
-    def measured(condition: str) -> tuple[int, float]:
+    def seconds(condition: str, repeats: int) -> float:
+        # The text depends on the number of the repetition, or Spark would apply the rule only once.
+        again = sample.withColumn("again", F.explode(F.sequence(F.lit(1), F.lit(repeats))))
+        again = again.withColumn("text", F.when(F.col("again") > 0, F.col("text")).otherwise("")).where(condition)
         began = time.perf_counter()
-        rejected = sample.where(condition).count()
-        return rejected, time.perf_counter() - began
-
-    measured("length(text) < 0")  # reads the sample once, so that no rule pays for the first reading
-    _, reading = measured("length(text) < 0")
-    gain = {}
-    for name, condition in rules.items():
-        rejected, seconds = measured(condition)
-        gain[name] = rejected / max(seconds - reading, 0.001)
+        again.count()
+        return time.perf_counter() - began
+
+    rejected = sample.select(*(F.count_if(F.expr(c)).alias(str(i)) for i, c in enumerate(rules.values()))).first()
+    repeats = 16
+    while repeats < MAX_REPEATS and max(seconds(c, repeats) for c in rules.values()) < MEASURABLE:
+        repeats *= 4
+    # Rounds over all rules, so that a slow moment of the machine meets each of them alike.
+    rounds = [[seconds(c, repeats) for c in ("again < 0", *rules.values())] for _ in range(TIMINGS)]
+    idle, *costs = map(median, zip(*rounds, strict=True))
+    # Differences below a tenth of the slowest rule's time are chance.
+    least = max(max(costs) - idle, 0.001) / 10
+    gain = {name: n / max(cost - idle, least) for name, n, cost in zip(rules, rejected, costs, strict=True)}
     return sorted(rules, key=lambda name: -gain[name])
 
 

@@ -15,8 +15,10 @@ First, anchors alone are counted, by a short digest: only the parts of texts aro
 anchors that several documents hold go on to be sorted (their zones).
 
 Records are range-partitioned by the bytes that their suffix starts with; a sample of
-suffixes gives the splitters.  Equal strings have equal anchors and so share a bucket,
-which is why no match crosses the boundary between two.  A bucket sorts its records
+suffixes, bounded whatever the corpus, gives the splitters.  A range that is too large for
+one bucket, as where very many suffixes start with the same bytes, is dealt to several by
+the whole anchor.  Equal strings have equal anchors and so share a bucket, which is why no
+match crosses the boundary between two.  A bucket sorts its records
 and then the strings in them by multikey sorting, eight bytes at a time, where only
 rows that still tie are sorted further; equal strings are neighbours then.
 
@@ -49,7 +51,9 @@ DIGEST_CHARS = 16_000_000
 #: Bytes of a digest that travel.  A bucket's size is bounded, so few anchors in it agree by
 #: chance, and those that do are told apart when records are sorted.
 DIGEST = 4
-SAMPLES_PER_BUCKET = 200
+#: Ranges of suffixes at most, and suffixes in the sample for each.
+MAX_RANGES = 10_000
+SAMPLES_PER_RANGE = 200
 
 #: Documents without an id come after all others.
 NO_ID = (1 << 63) - 1
@@ -211,15 +215,37 @@ def _suffix_starts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_arrays([pa.array(records_of(lot)[2].view(np.int64))], names=["start"])
 
 
-def splitters(keyed: DataFrame, chars: int) -> np.ndarray:
-    """Suffix starts that cut the suffixes of all documents into about equal buckets, from a sample."""
+def splitters(keyed: DataFrame, chars: int) -> tuple[np.ndarray, np.ndarray]:
+    """Suffix starts that cut the suffixes of all documents into ranges, and how many buckets each range has.
+
+    There is one range more than starts.  Both come from a sample of at most
+    ``MAX_RANGES * SAMPLES_PER_RANGE`` suffixes.
+    """
     buckets = -(-chars // BUCKET_CHARS)
     if buckets < 2:
-        return np.zeros(0, np.uint64)
-    share = min(1.0, buckets * SAMPLES_PER_BUCKET * PLACES / chars * 4)
-    sampled = keyed.select("id", "crc", "text").sample(share, seed=3).mapInArrow(_suffix_starts, "start long").toPandas()["start"]
-    found = np.sort(sampled.to_numpy(np.int64).view(np.uint64))
-    return np.unique(found[len(found) * np.arange(1, buckets) // buckets]) if len(found) else found
+        return np.zeros(0, np.uint64), np.ones(1, np.int64)
+    wanted = min(buckets, MAX_RANGES) * SAMPLES_PER_RANGE
+    # Of more documents than needed, so that a few long ones don't stand for all.
+    sampled = keyed.select("id", "crc", "text").sample(min(1.0, 4 * wanted * PLACES / chars), seed=3)
+    starts = sampled.mapInArrow(_suffix_starts, "start long").orderBy(F.rand(3)).limit(wanted).toPandas()["start"]
+    return ranges_of(np.sort(starts.to_numpy(np.int64).view(np.uint64)), buckets)
+
+
+def ranges_of(sample: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """Cuts a sorted sample into ranges and shares ``buckets`` out among them by their weight."""
+    if not len(sample):
+        return sample, np.array([buckets])
+    ranges = min(buckets, MAX_RANGES)
+    # A start that weighs as much as several ranges is found several times.
+    bounds, weights = np.unique(sample[len(sample) * np.arange(1, ranges) // ranges], return_counts=True)
+    return bounds, np.concatenate([[1], weights]) * -(-buckets // ranges)
+
+
+def bucket_of(starts: np.ndarray, anchors: np.ndarray, bounds: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """The bucket of each record by how its suffix starts and, within a range, by the digest of its anchor."""
+    ranges = np.searchsorted(bounds, starts, side="right")
+    first = np.cumsum(shares) - shares
+    return first[ranges] + (anchors % shares[ranges].astype(np.uint64)).astype(np.int64)
 
 
 def _packed(values: np.ndarray) -> bytes:
@@ -329,13 +355,19 @@ def _compare_digests(table: pa.Table) -> pa.Table:
     return _spans_table(merged(np.concatenate([decided, refs[:, several]], axis=1)))
 
 
-def _send_records(bounds: np.ndarray):
+def anchors_of(rows: np.ndarray) -> np.ndarray:
+    """Digests of the anchors of records."""
+    return digests(rows.reshape(-1), np.arange(len(rows)) * WIDTH + rows[:, LONGEST + 1])
+
+
+def _send_records(bounds: np.ndarray, shares: np.ndarray):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lot in pieces_of(batches):
             rows, refs, starts = records_of(lot)
             later = later_than_first(*multikey_sort(rows), refs[0])
-            bucket = np.searchsorted(bounds, starts[~later], side="right")
-            yield _dealt(bucket, rows[~later], refs[:, ~later], merged(refs[:, later]), len(bounds) + 1)
+            sent = rows[~later]
+            bucket = bucket_of(starts[~later], anchors_of(sent), bounds, shares)
+            yield _dealt(bucket, sent, refs[:, ~later], merged(refs[:, later]), int(shares.sum()))
 
     return run
 
@@ -347,7 +379,7 @@ def spans_in_bucket(rows: np.ndarray, refs: np.ndarray) -> np.ndarray:
     distinct = np.zeros(len(rows), bool)
     distinct[order[np.flatnonzero(np.diff(group, prepend=-1))]] = True
     found = [refs[:, later]]
-    values = digests(rows.reshape(-1), np.arange(len(rows)) * WIDTH + rows[:, LONGEST + 1])
+    values = anchors_of(rows)
     met, counts = np.unique(values[distinct], return_counts=True)
     left = np.flatnonzero(~later & np.isin(values, met[counts > 1]))
     # Equal strings have equal anchors: lots of whole anchors are compared by themselves.
@@ -384,7 +416,7 @@ def shared_spans(keyed: DataFrame) -> DataFrame:
     chars = keyed.agg(F.sum(F.length("text"))).first()[0] or 0
     counted = keyed.select("id", "crc", "text").mapInArrow(_send_digests(max(1, -(-chars // DIGEST_CHARS))), SENT)
     zones = _by_document(counted.groupBy("bucket").applyInArrow(_compare_digests, SPANS), "zones")
-    sent = keyed.join(zones, ["id", "crc"]).mapInArrow(_send_records(splitters(keyed, chars)), SENT)
+    sent = keyed.join(zones, ["id", "crc"]).mapInArrow(_send_records(*splitters(keyed, chars)), SENT)
     return _by_document(sent.groupBy("bucket").applyInArrow(_compare_records, SPANS), "spans")
 
 

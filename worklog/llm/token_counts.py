@@ -10,7 +10,8 @@ pre-token lengths replaces most of the encoding:
 * second tier: what the table lacks is encoded once by the tokenizer and kept in
   the worker's own cache, which is emptied when full.
 
-The sample and the table's size change the speed alone, never a count.
+The sample and the table's size change the speed alone, never a count.  A tokenizer that
+splits or changes texts in another way encodes them whole.
 """
 
 from __future__ import annotations
@@ -59,6 +60,27 @@ def _letters_of_bytes() -> dict[int, str]:
 LETTERS_OF_BYTES = _letters_of_bytes()
 
 
+def load_tokenizer(described: str) -> Tokenizer:
+    """A tokenizer from its JSON text; it neither cuts texts nor fills them up."""
+    tokenizer = Tokenizer.from_str(described)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+def encodes_pre_tokens(described: str) -> bool:
+    """Whether the tokenizer takes texts as they are and encodes each of their ``PRE_TOKENS`` by itself."""
+    settings = json.loads(described)
+    split = settings.get("pre_tokenizer") or {}
+    return (
+        settings.get("normalizer") is None
+        and split.get("type") == "ByteLevel"
+        and split.get("use_regex", True)
+        and not split.get("add_prefix_space", True)
+        and settings["model"].get("type") == "BPE"
+    )
+
+
 def encoded_length(tokenizer: Tokenizer, pre_token: str) -> int:
     """Tokens of one pre-token, from the tokenizer's merges alone."""
     return len(tokenizer.model.tokenize(pre_token.encode().decode("latin-1").translate(LETTERS_OF_BYTES)))
@@ -82,18 +104,24 @@ class PreTokenLengths(dict):
         return n
 
 
-def token_counter(tokenizer: Tokenizer, special: list[str], frequent: dict[str, int]):
-    """A function from a text to its number of tokens.
+def token_counter(tokenizer: Tokenizer, special: list[str], frequent: dict[str, int] | None):
+    """A function from a text to its number of tokens; without ``frequent`` all texts are encoded whole.
 
     The tokenizer takes the strings of its special tokens out of a text first, so
     texts that hold one are encoded whole, like texts with uncommon characters.
     """
+
+    def whole(text: str) -> int:
+        return len(tokenizer.encode(text, add_special_tokens=False).ids)
+
+    if frequent is None:
+        return whole
     lengths = PreTokenLengths(frequent, tokenizer)
 
     def count(text: str) -> int:
         if PLAIN.fullmatch(text) and not any(s in text for s in special):
             return sum(map(lengths.__getitem__, PRE_TOKENS.findall(text)))
-        return len(tokenizer.encode(text, add_special_tokens=False).ids)
+        return whole(text)
 
     return count
 
@@ -126,7 +154,7 @@ def count_tokens(
 ) -> DataFrame:
     """``docs`` with ``n_bytes`` (UTF-8) and ``n_tokens`` of each text.
 
-    ``tokenizer_file`` is a byte-level BPE tokenizer's JSON file on Spark's driver;
+    ``tokenizer_file`` is a tokenizer's JSON file on Spark's driver;
     it is sent to the workers.  Counts are the library's own, without tokens added
     at the start or end.  A null or empty text has 0 tokens; every row, repeated
     ones too, keeps its own result; an empty table gives an empty one.
@@ -135,14 +163,15 @@ def count_tokens(
     with open(tokenizer_file, encoding="utf-8") as f:
         described = f.read()
     special = [t["content"] for t in json.loads(described)["added_tokens"]]
-    tokenizer = Tokenizer.from_str(described)
-    pieces = frequent_pre_tokens(docs, table_size, sample_texts)
-    table = {p: encoded_length(tokenizer, p) for p in pieces}
+    table = None
+    if encodes_pre_tokens(described):
+        tokenizer = load_tokenizer(described)
+        table = {p: encoded_length(tokenizer, p) for p in frequent_pre_tokens(docs, table_size, sample_texts)}
     shared = spark.sparkContext.broadcast((described, table))
 
     def start():
         own, frequent = shared.value
-        count = token_counter(Tokenizer.from_str(own), special, frequent)
+        count = token_counter(load_tokenizer(own), special, frequent)
         return lambda text: (len(text.encode("utf-8", "replace")), count(text))
 
     return with_text_columns(docs, FIELDS, start)
