@@ -14,6 +14,7 @@ from worklog.operators import timesheet as ts
 from worklog.plans.reference_sql import reference_sql
 from worklog.sources import journals as js
 from worklog.sources import tasks as tk
+from worklog.sources.author_folders import author_files, with_texts
 from worklog.sources.tables import read_table, table_path
 from worklog.streaming import ingest, refresh
 
@@ -104,6 +105,45 @@ def test_timesheets_follow_files_that_change(spark, scratch_dir):
     assert [(r.file_name, r.reason) for r in bad] == [("notes.md", js.REASON_BAD_NAME)]
 
 
+def test_tasks_list_and_read_the_journals(spark, scratch_dir, monkeypatch):
+    """The journals are made up for the test."""
+    journals, folder = f"{scratch_dir}/journals", f"{scratch_dir}/out"
+    for i in range(40):
+        save(journals, f"a{i}", "20240311 - Mon.md", ENTRY.format(i + 1))
+        save(journals, f"a{i}", ".20240312 - Tue.md", ENTRY.format(50))
+
+    def through_the_driver(*_args, **_options):
+        raise AssertionError("Spark's file sources bring an entry for every file to Spark's driver")
+
+    monkeypatch.setattr(refresh, "listed_files", through_the_driver)
+    monkeypatch.setattr(refresh, "text_files", through_the_driver)
+    assert refresh.refresh_folder_timesheets(spark, journals, folder) == 1
+    got = {r.author: float(r.hours) for r in refresh.current_project_day_hours(spark, folder).collect()}
+    assert got == {f"a{i}": i + 1 for i in range(40)}
+    # A week lies in few files, however many tasks read its journals.
+    assert len([f for f in os.listdir(f"{folder}/project_day_hours/week_start=2024-03-10") if f.endswith(".parquet")]) == 1
+
+
+def test_stores_that_only_spark_opens(spark, scratch_dir, monkeypatch):
+    """The journals are made up for the test."""
+    journals, folder = f"{scratch_dir}/journals", f"{scratch_dir}/out"
+    monkeypatch.setattr(refresh, "opens", lambda _root: False)
+    save(journals, "ann", "20240311 - Mon.md", ENTRY.format(2))
+    assert refresh.refresh_folder_timesheets(spark, journals, folder) == 1
+    save(journals, "bob", "20240319 - Tue.md", ENTRY.format(3))
+    assert refresh.refresh_folder_timesheets(spark, journals, folder) == 1
+    got = {r.author: float(r.hours) for r in refresh.current_project_day_hours(spark, folder).collect()}
+    assert got == {"ann": 2, "bob": 3}
+
+
+def test_a_file_gone_since_it_was_listed(spark, scratch_dir):
+    """The journal is made up for the test."""
+    path = save(scratch_dir, "ann", "20240311 - Mon.md", ENTRY.format(2))
+    files = author_files(spark, scratch_dir).localCheckpoint()
+    os.remove(path)
+    assert [r.body for r in with_texts(files, scratch_dir, gone_ok=True).collect()] == [""]
+
+
 def test_batch_reads_only_its_week(spark, scratch_dir):
     hours = jt.project_days(
         spark.createDataFrame(

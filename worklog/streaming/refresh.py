@@ -23,6 +23,7 @@ from worklog.operators import journal_text as jt
 from worklog.operators import timesheet as ts
 from worklog.session import run_folder, use_utc
 from worklog.sources import journals as js
+from worklog.sources.author_folders import author_files, opens, with_texts
 from worklog.sources.sinks import write_timesheets
 from worklog.sources.text_files import listed_files, text_files
 from worklog.sources.versions import OwnVersions, latest_version, version_path
@@ -89,18 +90,37 @@ def timesheet_stream_job(spark: SparkSession, root: str) -> DataFrame:
 
 #: Beyond this many days the folder is read as a whole and filtered by file name.
 MAX_DAYS_TO_NAME = 700
+#: What one task reads at most, but for a single larger file.
+FILES_PER_TASK, BYTES_PER_TASK = 1_000, 64 << 20
+
+
+def _files_of(spark: SparkSession, journals: str) -> DataFrame:
+    """``LISTED`` of all files but empty and hidden ones, and their ``path`` where tasks can read them by it.
+
+    Tasks list the authors' folders, since Spark's file sources bring an entry for every
+    file to Spark's driver.  Only stores that pyarrow does not open are left to these.
+    """
+    if not opens(journals):
+        return listed_files(spark, journals).withColumn("path", F.lit(None).cast("string"))
+    return author_files(spark, journals).where(r"length > 0 AND NOT path RLIKE '(^|/)[._]'").select(*LISTED, "path")
 
 
 def _weeks_changed(before: DataFrame | None, now: DataFrame) -> list[dt.date]:
     """The weeks with a journal file that differs between two lists of files."""
-    now = now.withColumn("n", F.lit(1))
-    files = now if before is None else now.unionByName(before.withColumn("n", F.lit(-1)))
+    now = now.select(*LISTED, F.lit(1).alias("n"))
+    files = now if before is None else now.unionByName(before.select(*LISTED, F.lit(-1).alias("n")))
     differing = files.groupBy(*LISTED).agg(F.sum("n").alias("n")).where("n <> 0")
     named = differing.where(js.journal_reason("file_name", None).isNull())
     return [r[0] for r in named.select(week_start(js.name_date())).distinct().collect()]
 
 
-def _journals_of(spark: SparkSession, journals: str, weeks: list[dt.date]) -> DataFrame:
+def _journals_of(spark: SparkSession, journals: str, files: DataFrame, weeks: list[dt.date]) -> DataFrame:
+    """The journals of ``weeks`` among ``files``, with their newest content."""
+    if opens(journals):
+        named = files.where(js.journal_reason("file_name", None).isNull() & week_start(js.name_date()).isin(weeks))
+        n, size = named.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first()
+        tasks = max(-(-n // FILES_PER_TASK), -(-size // BYTES_PER_TASK), min(n, spark.sparkContext.defaultParallelism), 1)
+        return js.journal_rows(with_texts(named.repartition(tasks, "path"), journals, gone_ok=True))
     days = [week + dt.timedelta(days=i) for week in weeks for i in range(7)]
     names = "{%s} - ???.md" % ",".join(d.strftime("%Y%m%d") for d in days) if len(days) <= MAX_DAYS_TO_NAME else "*"
     found = js.journal_rows(text_files(spark, journals, names))
@@ -118,14 +138,15 @@ def refresh_folder_timesheets(
     lists, weeks_path, sheets = f"{folder}/files", f"{folder}/project_day_hours", f"{folder}/timesheets"
     last = latest_version(spark, lists)
     number = int(last.rsplit("=", 1)[1]) + 1 if last else 0
-    listed_files(spark, journals).write.mode("overwrite").parquet(version_path(f"{lists}-seen", number))
+    _files_of(spark, journals).write.mode("overwrite").parquet(version_path(f"{lists}-seen", number))
     now = spark.read.parquet(version_path(f"{lists}-seen", number))
     weeks = _weeks_changed(spark.read.parquet(last) if last else None, now)
     if weeks:
-        hours = ts.with_week(jt.project_days(_journals_of(spark, journals, weeks))).persist()
+        hours = ts.with_week(jt.project_days(_journals_of(spark, journals, now, weeks))).persist()
         filled = {r["week_start"] for r in hours.select("week_start").distinct().collect()}
-        by_week = hours.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("week_start")
-        by_week.parquet(weeks_path)
+        # Ranges keep a week in few files, however many tasks there are.
+        by_week = hours.repartitionByRange("week_start", "author").write.partitionBy("week_start")
+        by_week.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(weeks_path)
         write_timesheets(ts.timesheet_documents(hours), sheets, only_present_weeks=True)
         # A week that lost its last entry is no partition of what was just written.
         for week in set(weeks) - filled:
