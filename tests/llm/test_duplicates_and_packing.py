@@ -236,6 +236,45 @@ def test_lines_join_to_their_text():
         assert "".join(line_dedup.lines_of(text or "")) == (text or "")
 
 
+def runs_line_by_line(text):
+    """(start, end) of every run to look up, found by trying all runs of lines."""
+    lines = line_dedup.lines_of(text)
+    places = [sum(map(len, lines[:i])) for i in range(len(lines) + 1)]
+    sizes = [len(line.strip()) for line in lines]
+    filled = [i for i, size in enumerate(sizes) if size]
+    enough = {
+        (a, b) for a in range(len(filled)) for b in range(a + 1, len(filled)) if sum(sizes[i] for i in filled[a : b + 1]) >= 60
+    }
+    shortest = {(a, b) for a, b in enough if (a, b - 1) not in enough or (a + 1, b) not in enough}
+    runs = {(filled[a], filled[b] + 1) for a, b in shortest}
+
+    hashes = [0, *(xxhash.xxh64_intdigest(line.strip()) for line in lines)]
+    rolling = [(before * 0x9E3779B97F4A7C15 + own) % (1 << 64) for before, own in zip(hashes, hashes[1:], strict=False)]
+    rolling = [value ^ value >> 32 for value in rolling]
+    ends = [i for i in range(2, len(lines) - 1) if rolling[i - 2] > rolling[i - 1] < rolling[i]]
+    for first, end in zip([0, *ends], [*ends, len(lines)], strict=True):
+        of_chunk = [size for size in sizes[first:end] if size]
+        if end - first >= 2 and (len(of_chunk) < 2 or sum(of_chunk) < 60):
+            runs.add((first, end))
+    return {(places[a], places[a] + len(text[places[a] : places[b]].rstrip("\n "))) for a, b in runs}
+
+
+def test_runs_of_many_texts_are_those_of_each(monkeypatch):
+    rng = random.Random(41)
+    parts = ["\n", "\n\n", " ", "\t", "\u3000", "b. ", "é? ", "\U0001f600", "z" * 170 + "! "]
+    # Numbered, so that no run occurs twice in a text.
+    piece = lambda i: rng.choice([*parts, f"line {i}\n", f"{i} " + "y" * rng.randint(1, 70) + "\n"])
+    texts = ["".join(f"{i}{piece(i)}" for i in range(rng.randint(0, 25))) for _ in range(300)]
+    for at_once in (1, 500, 1 << 17):
+        monkeypatch.setattr(line_dedup, "CHARS_AT_ONCE", at_once)
+        got = defaultdict(set)
+        for row, start, end, stop, digest in zip(*(c.tolist() for c in line_dedup.runs_of_texts(texts)), strict=True):
+            assert stop == end
+            assert digest % (1 << 64) == xxhash.xxh3_64_intdigest(texts[row][start:end])
+            got[row].add((start, end))
+        assert [got[i] for i in range(len(texts))] == [runs_line_by_line(text) for text in texts]
+
+
 def test_packing_holds_every_word_once_and_keeps_its_rules(spark):
     rows = documents(17, 80) + [(500, " ".join(map(str, range(350))), None, "s1", 0)]
     docs = spark.createDataFrame(rows, SCHEMA).withColumn("group", F.lit("clash"))

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,108 +32,147 @@ from worklog.llm.documents import materialized, read_table
 LONG_LINE = 160
 #: Characters, without the white space around lines, from which on every repeated run of lines is found.
 RUN_CHARS = 60
-#: Factor and size of the rolling hash.
-MIX, SPAN = 0x9E3779B97F4A7C15, 1 << 64
+#: Factor of the rolling hash.
+MIX = np.uint64(0x9E3779B97F4A7C15)
+#: Texts are joined up to about this many characters, so that a few array steps serve many of them.
+CHARS_AT_ONCE = 1 << 17
+
+#: By code point, what ``str.strip`` removes; the last entry stands for all higher ones.
+BLANK = np.array([chr(c).isspace() for c in range(0x3002)])
+NEWLINE, SPACE = 10, 32
 
-SENTENCE = re.compile(r"(?<=[.!?]) ")
 #: What ends a line behind its last word, or the blank behind a sentence.
 LINE_END = re.compile(r" *\n| ?")
 
 
+def _line_ends(chars: np.ndarray, text_ends: np.ndarray) -> np.ndarray:
+    """Where the lines of joined texts end, line breaks included."""
+    ends = np.sort(np.concatenate([np.flatnonzero(chars == NEWLINE) + 1, text_ends]))
+    ends = ends[np.diff(ends, prepend=0) > 0]
+    starts = np.concatenate([[0], ends[:-1]])
+    marks = (chars == ord(".")) | (chars == ord("!")) | (chars == ord("?"))
+    blanks = np.flatnonzero((chars[1:] == SPACE) & marks[:-1]) + 1
+    line = np.searchsorted(ends, blanks, "right")
+    inside = (ends[line] - starts[line] > LONG_LINE) & (blanks > starts[line])
+    return np.sort(np.concatenate([ends, blanks[inside] + 1]))
+
+
+def _chars(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+
+
 def lines_of(text: str) -> list[str]:
     """The lines of a text with their ends, so that they join to the text."""
-    lines = []
-    for line in re.findall(r"[^\n]*\n|[^\n]+", text):
-        if len(line) > LONG_LINE:
-            parts = SENTENCE.split(line)
-            lines += [p + " " for p in parts[:-1]] + parts[-1:]
-        else:
-            lines.append(line)
-    return lines
+    ends = _line_ends(_chars(text), np.array([len(text)])).tolist()
+    return [text[start:end] for start, end in pairwise([0, *ends])]
 
 
-def chunk_ends(lines: list[str]) -> list[int]:
-    """Numbers of lines after which a chunk ends.
+def _chunks(hashes: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first line of each chunk and the one behind it, by the hash of each line and the number of its text.
 
-    That is where the rolling hash is smaller than one line earlier and one line later.
+    A chunk ends where the rolling hash is smaller than one line earlier and one line later.
     So chunks have two lines or more without counting from the last end, which would
     carry a shift along.
     """
-    hashes = [0, *(xxhash.xxh64_intdigest(line.strip()) for line in lines)]
+    same = text[1:] == text[:-1]
+    rolling = hashes.copy()
     # Each line weighs with the one before it.
-    rolling = [(before * MIX + own) % SPAN for before, own in zip(hashes, hashes[1:], strict=False)]
-    rolling = [value ^ value >> 32 for value in rolling]
-    ends = [i for i in range(2, len(lines) - 1) if rolling[i - 2] > rolling[i - 1] < rolling[i]]
-    return [*ends, len(lines)] if lines else []
+    rolling[1:] += np.where(same, hashes[:-1], 0) * MIX
+    rolling ^= rolling >> np.uint64(32)
+    ends = np.append(~same, True)
+    low = (rolling[:-3] > rolling[1:-2]) & (rolling[1:-2] < rolling[2:-1]) & (text[:-3] == text[3:])
+    ends[1:-2] |= low
+    behind = np.flatnonzero(ends) + 1
+    return np.concatenate([[0], behind[:-1]]), behind
 
 
-def shortest_runs(sizes: list[int]) -> list[tuple[int, int]]:
-    """(first, last) of the runs of two lines or more with ``RUN_CHARS`` characters that hold no shorter one at an end.
+def _shortest_runs(sizes: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last lines of the runs of two lines or more with ``RUN_CHARS`` characters that hold no shorter one at an end.
 
     They are the shortest run from each line on and the shortest one up to each line.
     Together they cover every longer run, without reaching beyond it.
     """
-    out, first, total = [], 0, 0
-    for last, size in enumerate(sizes):
-        total += size
-        if last - first < 1 or total < RUN_CHARS:
-            continue
-        before = len(out)
-        if not out:
-            out.append((first, last))
-        while last - first > 1 and total - sizes[first] >= RUN_CHARS:
-            total -= sizes[first]
-            first += 1
-            out.append((first, last))
-        if len(out) == before:
-            out.append((first, last))
-    return out
-
-
-def runs_of(text: str) -> list[tuple[int, int, int, int]]:
-    """(start, end, stop, digest) of the runs of lines to look up; places count characters.
+    n, line = len(sizes), np.arange(len(sizes))
+    before = np.concatenate([[0], np.cumsum(sizes)])
+    last = np.maximum(np.searchsorted(before, before[:-1] + RUN_CHARS) - 1, line + 1)
+    first = np.minimum(np.searchsorted(before, before[1:] - RUN_CHARS, "right") - 1, line - 1)
+    onward, upward = last < n, first >= 0
+    first = np.concatenate([line[onward], first[upward]])
+    last = np.concatenate([last[onward], line[upward]])
+    inside = text[first] == text[last]
+    both = np.sort(last[inside] * n + first[inside])
+    last, first = np.divmod(both[np.diff(both, prepend=-1) > 0], max(n, 1))
+    return first, last
+
+
+def _runs_of_joined(texts: list[str]) -> list[np.ndarray]:
+    """What ``runs_of_texts`` returns, computed on all texts as one string."""
+    joined_text = "".join(texts)
+    chars, text_ends = _chars(joined_text), np.cumsum([len(t) for t in texts])
+    ends = _line_ends(chars, text_ends)
+    starts = np.concatenate([[0], ends[:-1]])
+    text = np.searchsorted(text_ends, ends)
+
+    solid = np.flatnonzero(~BLANK.take(chars, mode="clip"))
+    a, b = np.searchsorted(solid, starts), np.searchsorted(solid, ends)
+    solid = np.append(solid, 0)
+    left, right = solid[a], np.where(b > a, solid[b - 1] + 1, solid[a])
+    sizes = right - left
+    lines = map(joined_text.__getitem__, map(slice, left.tolist(), right.tolist()))
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, lines), np.uint64, len(ends))
+
+    filled = np.flatnonzero(sizes)
+    first, last = (filled[i] for i in _shortest_runs(sizes[filled], text[filled]))
+    chunk, behind = _chunks(hashes, text)
+    n_filled, n_chars = (np.concatenate([[0], np.cumsum(x)]) for x in (sizes > 0, sizes))
+    short = (n_filled[behind] - n_filled[chunk] < 2) | (n_chars[behind] - n_chars[chunk] < RUN_CHARS)
+    short &= behind - chunk >= 2
+    first, last = np.concatenate([first, chunk[short]]), np.concatenate([last, behind[short] - 1])
+
+    text, start = text[first], starts[first]
+    kept = np.append(np.flatnonzero((chars != NEWLINE) & (chars != SPACE)), -1)
+    end = np.maximum(kept[np.searchsorted(kept[:-1], ends[last]) - 1] + 1, start)
+    runs = list(map(joined_text.__getitem__, map(slice, start.tolist(), end.tolist())))
+    digest = np.fromiter(map(xxhash.xxh3_64_intdigest, runs), np.uint64, len(runs))
+
+    order = np.lexsort([start, digest, text])
+    text, start, end, digest = text[order], start[order], end[order], digest[order]
+    again = (text[1:] == text[:-1]) & (digest[1:] == digest[:-1]) & (start[1:] < end[:-1])
+    for i in np.flatnonzero(again).tolist():
+        again[i] = runs[order[i]] == runs[order[i + 1]]
+    opens = np.flatnonzero(np.append(True, ~again)[: len(runs)])
+    closes = np.flatnonzero(np.append(~again, True)[: len(runs)])
+    offset = (text_ends - [len(t) for t in texts])[text[opens]]
+    return [text[opens], start[opens] - offset, end[opens] - offset, end[closes] - offset, digest[opens].view(np.int64)]
+
+
+def runs_of_texts(texts: list[str]) -> list[np.ndarray]:
+    """Number of the text, start, end, stop and digest of the runs of lines to look up; places count characters.
 
     Equal runs that overlap, as where one line is repeated many times, are one stretch:
     it has the place of its first run and reaches to ``stop``.  So it stays or goes as a
     whole.
     """
-    lines = lines_of(text)
-    places = [0]
-    for line in lines:
-        places.append(places[-1] + len(line))
-    sizes = [len(line.strip()) for line in lines]
-    filled = [i for i, size in enumerate(sizes) if size]
-    runs = [(filled[a], filled[b] + 1) for a, b in shortest_runs([sizes[i] for i in filled])]
-    first = 0
-    for end in chunk_ends(lines):
-        of_chunk = [size for size in sizes[first:end] if size]
-        if end - first >= 2 and (len(of_chunk) < 2 or sum(of_chunk) < RUN_CHARS):
-            runs.append((first, end))
-        first = end
-    found, latest = [], {}
-    for first, end in runs:
-        start = places[first]
-        run = text[start : places[end]].rstrip("\n ")
-        if run in latest and start < latest[run][2]:
-            latest[run][2] = start + len(run)
-        else:
-            latest[run] = [start, start + len(run), start + len(run), run]
-            found.append(latest[run])
-    digest = xxhash.xxh3_64_intdigest
-    return [(start, end, stop, digest(run)) for start, end, stop, run in found]
+    found, first, chars = [[np.zeros(0, np.int64)] * 5], 0, 0
+    for i, text in enumerate(texts, 1):
+        chars += len(text)
+        if chars and (chars >= CHARS_AT_ONCE or i == len(texts)):
+            row, *places = _runs_of_joined(texts[first:i])
+            found.append([row + first, *places])
+            first, chars = i, 0
+    return [np.concatenate(column) for column in zip(*found, strict=True)]
+
+
+def runs_of(text: str) -> list[tuple[int, int, int, int]]:
+    """(start, end, stop, digest) of the runs of one text."""
+    return list(zip(*(column.tolist() for column in runs_of_texts([text])[1:]), strict=True))
 
 
 def _run_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [runs_of(text or "") for text in batch.column("text").to_pylist()]
-        row = np.repeat(np.arange(len(found)), [len(runs) for runs in found])
-        start, end, stop, digest = zip(*chain.from_iterable(found), strict=True) if len(row) else [()] * 4
+        row, *places, digest = runs_of_texts([text or "" for text in batch.column("text").to_pylist()])
         yield pa.RecordBatch.from_arrays(
-            [
-                batch.column("key").take(pa.array(row)),
-                *(pa.array(places, pa.int32()) for places in (start, end, stop)),
-                pa.array(np.array(digest, np.uint64).view(np.int64)),
-            ],
+            [batch.column("key").take(pa.array(row)), *(pa.array(p.astype(np.int32)) for p in places), pa.array(digest)],
             names=["key", "start", "end", "stop", "digest"],
         )
 
@@ -154,9 +193,18 @@ def _texts_of_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         texts = batch.column("row").field("text").to_pylist()
         spans = _spans(batch, "start", "end", "digest")
-        found = {(digest, t[start:end]) for t, of_row in zip(texts, spans, strict=True) for start, end, digest in of_row}
+        found: dict[int, str] = {}
+        others = set()
+        for text, of_row in zip(texts, spans, strict=True):
+            for start, end, digest in of_row:
+                run = text[start:end]
+                if found.setdefault(digest, run) != run:
+                    others.add((digest, run))
         yield pa.RecordBatch.from_arrays(
-            [pa.array([d for d, _ in found], pa.int64()), pa.array([r for _, r in found], pa.string())],
+            [
+                pa.array([*found, *(digest for digest, _ in others)], pa.int64()),
+                pa.array([*found.values(), *(run for _, run in others)], pa.string()),
+            ],
             names=["digest", "run"],
         )
 
